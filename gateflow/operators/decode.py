@@ -55,36 +55,40 @@ class Box:
 DEFAULT_BOX = Box()
 
 
-def _vtype(v: Column) -> Column:
-    return F.schema_of_variant(v)
+NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _is_number(v: Column) -> Column:
-    t = _vtype(v)
-    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+def _is_number_type(t: Column) -> Column:
+    return t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
-def _present(v: Column) -> Column:
-    return v.isNotNull() & ~F.is_variant_null(v)
+def _typed(d: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add variant column ``name`` and its JSON type ``name_t`` as separate steps.
+
+    Naming each intermediate value keeps every expression small: Spark evaluates it
+    once and later steps refer to it, instead of repeating the whole expression tree.
+    """
+    return d.withColumn(name, value).withColumn(f"{name}_t", F.schema_of_variant(F.col(name)))
 
 
-def _number(v: Column) -> Column:
-    return F.when(_is_number(v), F.try_variant_get(v, "$", "double"))
+def _number_of(name: str) -> Column:
+    return F.when(_is_number_type(F.col(f"{name}_t")), F.try_variant_get(F.col(name), "$", "double"))
 
 
-def _coordinate(v: Column) -> Column:
+def _coordinate_of(name: str) -> Column:
+    v, t = F.col(name), F.col(f"{name}_t")
     text = F.try_variant_get(v, "$", "string")
     return (
-        F.when(_is_number(v), F.try_variant_get(v, "$", "double"))
-        .when((_vtype(v) == "STRING") & text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
+        F.when(_is_number_type(t), F.try_variant_get(v, "$", "double"))
+        .when((t == "STRING") & text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
     )
 
 
-def _falsy(v: Column) -> Column:
-    t = _vtype(v)
+def _falsy_of(name: str) -> Column:
+    v, t = F.col(name), F.col(f"{name}_t")
     return (
         v.isNull() | F.is_variant_null(v)
-        | (_is_number(v) & (F.try_variant_get(v, "$", "double") == 0))
+        | (_is_number_type(t) & (F.try_variant_get(v, "$", "double") == 0))
         | ((t == "BOOLEAN") & ~F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(True)))
         | ((t == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
         | (t.startswith("ARRAY") & (F.size(F.try_variant_get(v, "$", "array<variant>")) == 0))
@@ -92,6 +96,11 @@ def _falsy(v: Column) -> Column:
     )
 
 
+def _present(name: str) -> Column:
+    """The JSON key exists and its value is not JSON null."""
+    return F.col(name).isNotNull() & ~F.is_variant_null(F.col(name))
+
+
 def decode_fields(messages: DataFrame) -> DataFrame:
     """All messages with decoded fields and their audit outcome before the box test.
 
@@ -99,45 +108,59 @@ def decode_fields(messages: DataFrame) -> DataFrame:
     ``_stage``: the first failing rule among those that do not depend on the box, or
     null when the message yields a position.
     """
-    v = F.try_parse_json(F.col("payload"))
-    d = messages.withColumn("_v", v)
-    v = F.col("_v")
+    d = _typed(messages.select("topic", "payload", "received_at"), "_v",
+               F.try_parse_json(F.col("payload")))
     segment = F.get(F.split(F.col("topic"), "/"), 1)
-    mmsi = F.when(segment.rlike(ID_PATTERN), segment.try_cast("long"))
-    is_object = _vtype(v).startswith("OBJECT")
-    lat_v = F.variant_get(v, "$.lat", "variant")
-    lon_v = F.variant_get(v, "$.lon", "variant")
-    top = _present(lat_v) & _present(lon_v)
-    coords = F.try_variant_get(v, "$.geometry.coordinates", "array<variant>")
-    geo = coords.isNotNull() & (F.size(coords) == 2)
-    lat = F.when(top, _coordinate(lat_v)).when(geo, _coordinate(F.get(coords, 1)))
-    lon = F.when(top, _coordinate(lon_v)).when(geo, _coordinate(F.get(coords, 0)))
-
-    t_ext = F.variant_get(v, "$.timestampExternal", "variant")
-    t_sec = F.variant_get(v, "$.time", "variant")
-    chosen = F.when(~_falsy(t_ext), t_ext).otherwise(t_sec)
-    t_num = _number(chosen)
-    secs = F.when(t_num > F.lit(MILLISECONDS_ABOVE), t_num / 1000.0).otherwise(t_num)
-    in_range = (secs >= F.lit(float(MIN_EPOCH_SECONDS))) & (secs < F.lit(float(MAX_EPOCH_SECONDS + 1)))
-    from_payload = F.when(in_range, F.timestamp_seconds(F.floor(secs)))
-    observed = F.when(t_num.isNull(), F.date_trunc("second", F.col("received_at"))) \
-        .otherwise(from_payload)
-
-    stage = (
-        F.when(mmsi.isNull(), F.lit("bad_id"))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_payload"))
-        .when(~(top | geo), F.lit("no_coordinates"))
-        .when(lat.isNull() | lon.isNull(), F.lit("bad_coordinate"))
-        .when(observed.isNull(), F.lit("bad_time"))
+    d = d.withColumn("mmsi", F.when(segment.rlike(ID_PATTERN), segment.try_cast("long")))
+    d = _typed(d, "_lat_v", F.variant_get("_v", "$.lat", "variant"))
+    d = _typed(d, "_lon_v", F.variant_get("_v", "$.lon", "variant"))
+    d = d.withColumn("_coords", F.try_variant_get("_v", "$.geometry.coordinates", "array<variant>"))
+    d = d.withColumn("_top", _present("_lat_v") & _present("_lon_v"))
+    d = d.withColumn("_geo", F.col("_coords").isNotNull() & (F.size("_coords") == 2))
+    d = _typed(d, "_lat_s", F.when(F.col("_top"), F.col("_lat_v"))
+               .when(F.col("_geo"), F.get(F.col("_coords"), 1)))
+    d = _typed(d, "_lon_s", F.when(F.col("_top"), F.col("_lon_v"))
+               .when(F.col("_geo"), F.get(F.col("_coords"), 0)))
+    d = d.withColumn("latitude", _coordinate_of("_lat_s")).withColumn("longitude", _coordinate_of("_lon_s"))
+    d = _typed(d, "_sog", F.variant_get("_v", "$.sog", "variant"))
+    d = _typed(d, "_cog", F.variant_get("_v", "$.cog", "variant"))
+    d = d.withColumn("sog", _number_of("_sog")).withColumn("cog", _number_of("_cog"))
+
+    d = _typed(d, "_t_ext", F.variant_get("_v", "$.timestampExternal", "variant"))
+    d = _typed(d, "_t_sec", F.variant_get("_v", "$.time", "variant"))
+    d = _typed(d, "_t", F.when(~_falsy_of("_t_ext"), F.col("_t_ext")).otherwise(F.col("_t_sec")))
+    d = d.withColumn("_t_num", _number_of("_t"))
+    secs = F.when(F.col("_t_num") > F.lit(MILLISECONDS_ABOVE), F.col("_t_num") / 1000.0) \
+        .otherwise(F.col("_t_num"))
+    d = d.withColumn("_secs", secs)
+    in_range = (F.col("_secs") >= F.lit(float(MIN_EPOCH_SECONDS))) \
+        & (F.col("_secs") < F.lit(float(MAX_EPOCH_SECONDS + 1)))
+    d = d.withColumn(
+        "observed_at",
+        F.when(F.col("_t_num").isNull(), F.date_trunc("second", F.col("received_at")))
+        .when(in_range, F.timestamp_seconds(F.floor("_secs"))),
     )
-    return d.select(
-        "topic", "payload", "received_at",
-        mmsi.alias("mmsi"), lat.alias("latitude"), lon.alias("longitude"),
-        _number(F.variant_get(v, "$.sog", "variant")).alias("sog"),
-        _number(F.variant_get(v, "$.cog", "variant")).alias("cog"),
-        observed.alias("observed_at"),
-        stage.alias("_stage"),
+    stage = (
+        F.when(F.col("mmsi").isNull(), F.lit("bad_id"))
+        .when(~F.coalesce(F.col("_v_t").startswith("OBJECT"), F.lit(False)), F.lit("bad_payload"))
+        .when(~(F.col("_top") | F.col("_geo")), F.lit("no_coordinates"))
+        .when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("bad_coordinate"))
+        .when(F.col("observed_at").isNull(), F.lit("bad_time"))
     )
+    d = d.withColumn("_stage", stage)
+    return _fence(d, ["topic", "payload", "received_at", "mmsi", "latitude", "longitude",
+                      "sog", "cog", "observed_at", "_stage"])
+
+
+def _fence(d: DataFrame, columns: list[str]) -> DataFrame:
+    """Emit ``columns`` through a one-row generator.
+
+    Catalyst pushes filters below projections by substituting each alias with its
+    expression; for the decoding steps that would repeat the JSON parsing and every
+    variant lookup inside the filter. A filter on generated columns stays above the
+    generator, so each message is decoded exactly once.
+    """
+    return d.select(F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
 
 
 def _decodable(df: DataFrame) -> Column:
