@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateflow.functions.timecols import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
+from gateflow.operators.common import fence
 
 LOCATION_TOPIC = r"^vessels-v2/[^/]*/location$"
 ID_PATTERN = r"^[+-]?[0-9]+$"
@@ -148,19 +149,10 @@ def decode_fields(messages: DataFrame) -> DataFrame:
         .when(F.col("observed_at").isNull(), F.lit("bad_time"))
     )
     d = d.withColumn("_stage", stage)
-    return _fence(d, ["topic", "payload", "received_at", "mmsi", "latitude", "longitude",
+    return fence(d, ["topic", "payload", "received_at", "mmsi", "latitude", "longitude",
                       "sog", "cog", "observed_at", "_stage"])
 
 
-def _fence(d: DataFrame, columns: list[str]) -> DataFrame:
-    """Emit ``columns`` through a one-row generator.
-
-    Catalyst pushes filters below projections by substituting each alias with its
-    expression; for the decoding steps that would repeat the JSON parsing and every
-    variant lookup inside the filter. A filter on generated columns stays above the
-    generator, so each message is decoded exactly once.
-    """
-    return d.select(F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
 
 
 def _decodable(df: DataFrame) -> Column:
