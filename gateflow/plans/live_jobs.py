@@ -129,3 +129,48 @@ def live_positions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed positions with the static vessel data valid at each position's time."""
     landed = S.read_landed_positions(spark, ingest_positions(spark, data_dir))
     return V.positions_with_vessel(landed, T.vessel_reports(spark, data_dir))
+
+
+def live_crossings_stream(spark: SparkSession, data_dir: str,
+                          gate_name: str = "gulf_east_line") -> DataFrame:
+    """Crossings of one gate detected on the landed live positions read as a stream.
+
+    Late positions (out of order by up to hours) are folded into per-vessel histories,
+    and the affected events are recomputed batch by batch.
+    """
+    from gateflow.operators import energy as E
+    from gateflow.streaming import crossings_stream as CS
+
+    folder = run_folder(spark, "live-crossings")
+    landed = ingest_positions(spark, data_dir, f"{folder}/ingest")
+    gates = T.gates(spark, data_dir).where(F.col("name") == gate_name)
+    lookup = E.energy_lookup(T.class_commodities(spark, data_dir), T.commodity_factors(spark, data_dir))
+    positions = S.file_stream(spark, landed, S.schemas.LIVE_POSITIONS, max_files_per_trigger=4)
+    tables = CS.CrossingTables(f"{folder}/crossings")
+    query = CS.start_crossing_stream(CS.positions_as_reports(positions, gate_name), tables,
+                                     gates, lookup)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    from gateflow.sources import event_dataset as ds
+
+    return ds.read_event_dataset(spark, tables.events).select(
+        "gate", "timestamp", "event_date", "mmsi", "direction", "laden")
+
+
+def streaming_daily_flux(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily flux kept current while telemetry arrives as a stream; the final table."""
+    from gateflow import schemas
+    from gateflow.operators import energy as E
+    from gateflow.streaming import crossings_stream as CS
+
+    folder = run_folder(spark, "streaming-flux")
+    gates = T.gates(spark, data_dir)
+    lookup = E.energy_lookup(T.class_commodities(spark, data_dir), T.commodity_factors(spark, data_dir))
+    reports = S.file_stream(spark, T.table_path(data_dir, "telemetry"), schemas.TELEMETRY)
+    tables = CS.CrossingTables(folder)
+    query = CS.start_crossing_stream(reports, tables, gates, lookup, with_flux=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return CS.read_flux(spark, tables)

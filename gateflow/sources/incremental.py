@@ -1,15 +1,15 @@
-"""Incremental maintenance of the event dataset when new telemetry lands.
+"""Incremental maintenance of the event dataset when new telemetry arrives.
 
 New rows can fall on any day and between old reports of the same vessel, so old events
-can change or disappear. Only vessels (per gate) that received new rows can change;
-their histories are recomputed in full from the stored telemetry history plus the new
-rows, and every gate-day they touch is compared with the stored one by an
-order-independent fingerprint. Gate-days whose events are unchanged are not touched;
-changed ones are rewritten with dynamic partition overwrite; gate-days left without
-events are removed.
-
-The telemetry history carries each row's source key (``source_file``, ``source_line``)
-so applying the same landed lines again adds nothing.
+can change or disappear. A new row can only change its own event and the event of the
+row after it, so for every ``(gate, mmsi)`` that received rows, only the history from
+its earliest new row onwards is recomputed, plus the single row before that point. The
+work per update is bounded by how far back new rows reach, not by history length, so a
+hot id that receives rows in every batch does not re-sort its whole past each time.
+
+Every gate-day the recomputation touches is compared with the stored one by an
+order-independent fingerprint. Unchanged gate-days are not touched; changed ones are
+rewritten with dynamic partition overwrite; gate-days left without events are removed.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ HISTORY_SCHEMA = StructType(
     schemas.TELEMETRY.fields
     + [StructField("source_file", StringType()), StructField("source_line", LongType())]
 )
+KEYS = list(X.HISTORY_KEYS)
+ORDER = list(X.HISTORY_ORDER)
 
 
 def _fingerprint(events: DataFrame) -> DataFrame:
@@ -40,6 +42,7 @@ def _fingerprint(events: DataFrame) -> DataFrame:
 
 
 def with_source_key(rows: DataFrame) -> DataFrame:
+    """Telemetry columns plus the row's source key (null when it has none)."""
     cols = rows.columns
     file_col = F.col("file_path") if "file_path" in cols else F.lit(None).cast("string")
     line_col = F.col("line_number") if "line_number" in cols else F.lit(None).cast("long")
@@ -47,61 +50,97 @@ def with_source_key(rows: DataFrame) -> DataFrame:
                        line_col.alias("source_line"))
 
 
-def apply_new_telemetry(spark: SparkSession, root: str, history_path: str, new_rows: DataFrame,
-                        gates: DataFrame, lookup: DataFrame) -> dict:
-    """Fold ``new_rows`` into the history and the event dataset at ``root``.
+def recompute_from(history: DataFrame, new: DataFrame, gates: DataFrame,
+                   lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Events of the affected histories from each key's earliest new row onwards.
 
-    Returns counts of rewritten and removed gate-days.
+    ``history`` must include ``new``. Returns ``(fresh_events, starts)``, where
+    ``starts`` has one row per affected ``(gate, mmsi)`` with ``_from`` (the earliest
+    new ``observed_at``) and ``_all`` (true when a new row has no time, so the whole
+    history is recomputed).
     """
-    history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
-    new = with_source_key(new_rows)
-    keyed = history.where(F.col("source_file").isNotNull()).select("source_file", "source_line")
-    new = new.join(keyed, ["source_file", "source_line"], "left_anti").checkpoint(eager=True)
-    if new.isEmpty():
-        return {"rewritten": 0, "removed": 0}
-
     bound_new = X.bound_observations(new.select(*schemas.TELEMETRY_COLUMNS), gates)
-    affected = bound_new.select("gate", "mmsi").distinct().checkpoint(eager=True)
-
-    combined = history.select(*schemas.TELEMETRY_COLUMNS).unionByName(
-        new.select(*schemas.TELEMETRY_COLUMNS))
-    rows = combined.join(affected, ["gate", "mmsi"], "left_semi")
-    fresh = X.events_from_history(
-        X.with_previous_distance(X.bound_observations(rows, gates)), lookup)
+    starts = bound_new.groupBy(*KEYS).agg(
+        F.min("observed_at").alias("_from"),
+        F.max(F.col("observed_at").isNull().cast("int")).cast("boolean").alias("_all"),
+    ).checkpoint(eager=True)
+    rows = history.select(*schemas.TELEMETRY_COLUMNS).join(starts, KEYS, "inner")
+    after = F.col("_all") | F.coalesce(F.col("observed_at") >= F.col("_from"), F.lit(False))
+    tail = rows.where(after)
+    order_key = F.struct(*[F.col(c) for c in ORDER])
+    before = rows.where(~after).groupBy(*KEYS).agg(
+        F.max_by(F.struct(*[F.col(c) for c in schemas.TELEMETRY_COLUMNS if c not in KEYS]),
+                 order_key).alias("_r")
+    ).select(*KEYS, "_r.*")
+    window_rows = tail.select(*schemas.TELEMETRY_COLUMNS, F.lit(True).alias("_emit")).unionByName(
+        before.select(*schemas.TELEMETRY_COLUMNS, F.lit(False).alias("_emit")))
+    seq = X.with_previous_distance(X.bound_observations(window_rows, gates, ("_emit",)))
+    fresh = X.events_from_history(seq.where(F.col("_emit")), lookup)
+    return fresh, starts
+
+
+def replace_events(spark: SparkSession, root: str, fresh: DataFrame, starts: DataFrame) -> list:
+    """Swap the stored events of the recomputed ranges for ``fresh``; return touched gate-days.
+
+    Returns a list of ``(gate, event_date, emptied)`` for every gate-day that changed.
+    """
     stored = ds.read_event_dataset(spark, root)
-    stored_affected = stored.join(affected, ["gate", "mmsi"], "left_semi")
+    in_range = F.col("_all") | (F.col("timestamp") >= F.col("_from"))
+    marked = stored.join(starts, KEYS, "left").withColumn(
+        "_replaced", F.coalesce(in_range, F.lit(False)))
+    old_replaced = marked.where(F.col("_replaced")).select(*schemas.EVENT_COLUMNS)
     touched = fresh.select("gate", "event_date").union(
-        stored_affected.select("gate", "event_date")).distinct()
-
-    kept_old = stored.join(touched, ["gate", "event_date"], "left_semi") \
-        .join(affected, ["gate", "mmsi"], "left_anti")
-    proposed = kept_old.unionByName(fresh.join(touched, ["gate", "event_date"], "left_semi"))
-    before = _fingerprint(stored.join(touched, ["gate", "event_date"], "left_semi"))
+        old_replaced.select("gate", "event_date")).distinct().checkpoint(eager=True)
+    stored_touched = marked.join(touched, ["gate", "event_date"], "left_semi")
+    proposed = stored_touched.where(~F.col("_replaced")).select(*schemas.EVENT_COLUMNS) \
+        .unionByName(fresh)
+    before = _fingerprint(stored_touched.select(*schemas.EVENT_COLUMNS))
     after = _fingerprint(proposed)
     cmp = touched.join(before.withColumnsRenamed({"n": "n0", "h1": "a0", "h2": "b0"}),
-                       ["gate", "event_date"], "left") \
-        .join(after, ["gate", "event_date"], "left")
+                       ["gate", "event_date"], "left").join(after, ["gate", "event_date"], "left")
     same = (F.coalesce("n0", F.lit(0)) == F.coalesce("n", F.lit(0))) \
         & F.col("a0").eqNullSafe(F.col("h1")) & F.col("b0").eqNullSafe(F.col("h2"))
-    changed = cmp.where(~same).select("gate", "event_date", F.col("n").isNull().alias("emptied"))
-    changed = changed.checkpoint(eager=True)
-
-    rewrite = proposed.join(changed.where(~F.col("emptied")), ["gate", "event_date"], "left_semi")
-    rewrite = rewrite.checkpoint(eager=True)
-    removed = [(r["gate"], r["event_date"]) for r in changed.where("emptied").collect()]
-    rewritten = changed.where(~F.col("emptied")).count()
-    if rewritten:
+    changed = cmp.where(~same).select(
+        "gate", "event_date", F.col("n").isNull().alias("emptied")).checkpoint(eager=True)
+    changes = [(r["gate"], r["event_date"], r["emptied"]) for r in changed.collect()]
+    if any(not emptied for _, _, emptied in changes):
+        rewrite = proposed.join(changed.where(~F.col("emptied")), ["gate", "event_date"],
+                                "left_semi").checkpoint(eager=True)
         (rewrite.select(*schemas.EVENT_COLUMNS).hint("rebalance", *ds.PARTITION_COLUMNS)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*ds.PARTITION_COLUMNS).parquet(root))
-    for gate, day in removed:
-        fs, path = hadoop_fs(spark, f"{root}/gate={_escape(gate)}/event_date={day.isoformat()}")
-        fs.delete(path, True)
+    for gate, day, emptied in changes:
+        if emptied:
+            fs, path = hadoop_fs(spark, f"{root}/gate={escape_partition_value(gate)}"
+                                        f"/event_date={day.isoformat()}")
+            fs.delete(path, True)
+    return changes
+
+
+def apply_new_telemetry(spark: SparkSession, root: str, history_path: str, new_rows: DataFrame,
+                        gates: DataFrame, lookup: DataFrame) -> dict:
+    """Fold keyed ``new_rows`` into the history and the event dataset at ``root``.
+
+    Rows whose ``(file_path, line_number)`` key was applied before are skipped, so
+    applying the same landed lines again changes nothing. Returns counts of rewritten
+    and removed gate-days.
+    """
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    new = with_source_key(new_rows)
+    keyed = history.where(F.col("source_file").isNotNull()).select("source_file", "source_line")
+    new = new.join(keyed, ["source_file", "source_line"], "left_anti").checkpoint(eager=True)
+    if new.isEmpty():
+        return {"rewritten": 0, "removed": 0}
+    fresh, starts = recompute_from(history.unionByName(new), new, gates, lookup)
+    changes = replace_events(spark, root, fresh, starts)
+    # The history grows only after the events are in place, so a failed update can
+    # simply be run again.
     new.write.mode("append").parquet(history_path)
-    return {"rewritten": int(rewritten), "removed": len(removed)}
+    return {"rewritten": sum(1 for c in changes if not c[2]),
+            "removed": sum(1 for c in changes if c[2])}
 
 
-def _escape(value: str) -> str:
+def escape_partition_value(value: str) -> str:
     """Partition folder text of a value, escaped the way Spark names folders."""
     out = []
     for ch in value:

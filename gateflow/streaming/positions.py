@@ -25,14 +25,15 @@ from gateflow.operators.decode import DEFAULT_BOX, Box, landed_positions
 from gateflow.session import hadoop_fs
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of ``(topic, payload, received_at)`` from Parquet message files.
+def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream of rows from Parquet files with a declared schema.
 
-    ``path`` is a folder of message files, or one file (then its folder is watched for
-    files of that name).
+    ``path`` is a folder that receives files, or one file (then its folder is watched
+    for files of that name). Files are taken in arrival order, a bounded number per
+    micro-batch.
     """
     fs, jpath = hadoop_fs(spark, path)
-    reader = (spark.readStream.schema(schemas.POSITION_MESSAGES)
+    reader = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger))
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         folder, name = os.path.split(path.rstrip("/"))
@@ -40,6 +41,11 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     return reader.parquet(path)
 
 
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream of ``(topic, payload, received_at)`` from Parquet message files."""
+    return file_stream(spark, path, schemas.POSITION_MESSAGES, max_files_per_trigger)
+
+
 def start_position_ingest(messages: DataFrame, landed_path: str, checkpoint: str,
                           box: Box = DEFAULT_BOX, available_now: bool = True,
                           keep_received_at: bool = False,

@@ -70,3 +70,54 @@ def test_dedup_merge_is_batch_independent(spark, odd_dir, scratch):
     assert normalized(a) == normalized(b)
     keys = [(r.mmsi, r.observed_at) for r in a]
     assert len(keys) == len(set(keys))
+
+
+def test_streaming_flux_equals_batch_across_restart(spark, odd_dir, scratch):
+    from gateflow import schemas
+    from gateflow.operators import crossings as X
+    from gateflow.operators import energy as E
+    from gateflow.operators import flux as flux_ops
+    from gateflow.sources import tables as T
+    from gateflow.streaming import crossings_stream as CS
+
+    src = f"{odd_dir}/telemetry.parquet"
+    feed = os.path.join(scratch, "telemetry-feed")
+    os.makedirs(feed)
+    gates = T.gates(spark, odd_dir)
+    lookup = E.energy_lookup(T.class_commodities(spark, odd_dir), T.commodity_factors(spark, odd_dir))
+    tables = CS.CrossingTables(os.path.join(scratch, "tables"))
+    chunks = _chunks(src, 5)
+    for i, chunk in enumerate(chunks):
+        pq.write_table(chunk, os.path.join(feed, f"part-{i:03d}.parquet"))
+        if i in (1, 4):
+            stream = S.file_stream(spark, feed, schemas.TELEMETRY, max_files_per_trigger=1)
+            q = CS.start_crossing_stream(stream, tables, gates, lookup, with_flux=True)
+            q.awaitTermination()
+    got = CS.read_flux(spark, tables).collect()
+    telemetry = T.telemetry(spark, odd_dir)
+    want = flux_ops.daily_flux(X.gate_crossings(telemetry, gates, T.class_commodities(spark, odd_dir),
+                                                T.commodity_factors(spark, odd_dir))).collect()
+    assert normalized(got) == normalized(want)
+
+
+def test_live_crossings_equal_batch(spark, odd_dir, scratch):
+    from gateflow.operators import crossings as X
+    from gateflow.operators import energy as E
+    from gateflow.sources import event_dataset as ds
+    from gateflow.sources import tables as T
+    from gateflow.streaming import crossings_stream as CS
+
+    landed = D.landed_positions(spark.read.parquet(f"{odd_dir}/position_messages.parquet"))
+    feed = os.path.join(scratch, "landed")
+    landed.repartition(3).write.parquet(feed)
+    gates = T.gates(spark, odd_dir).where(F.col("name") == "gulf_east_line")
+    lookup = E.energy_lookup(T.class_commodities(spark, odd_dir), T.commodity_factors(spark, odd_dir))
+    tables = CS.CrossingTables(os.path.join(scratch, "tables"))
+    stream = S.file_stream(spark, feed, landed.schema, max_files_per_trigger=1)
+    q = CS.start_crossing_stream(CS.positions_as_reports(stream, "gulf_east_line"), tables, gates, lookup)
+    q.awaitTermination()
+    cols = ["gate", "timestamp", "event_date", "mmsi", "direction", "laden"]
+    got = ds.read_event_dataset(spark, tables.events).select(*cols).collect()
+    batch = X.gate_crossings(CS.positions_as_reports(landed, "gulf_east_line"), gates,
+                             T.class_commodities(spark, odd_dir), T.commodity_factors(spark, odd_dir))
+    assert normalized(got) == normalized(batch.select(*cols).collect())
