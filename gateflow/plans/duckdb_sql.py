@@ -272,3 +272,128 @@ SELECT gate, mmsi, prev_at AS gap_start, observed_at AS gap_end,
 FROM q
 WHERE prev_at IS NOT NULL AND epoch(observed_at) - epoch(prev_at) > 1800
 """
+
+VESSEL_METADATA_LATEST_SQL = """
+SELECT mmsi, reported_at, name, ship_type, length_m, beam_m, draught_m, destination
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY mmsi
+        ORDER BY reported_at DESC, name ASC NULLS FIRST, ship_type ASC NULLS FIRST,
+                 length_m ASC NULLS FIRST, beam_m ASC NULLS FIRST, draught_m ASC NULLS FIRST,
+                 destination ASC NULLS FIRST) AS rn
+    FROM vessel_reports
+)
+WHERE rn = 1
+"""
+
+TELEMETRY_COMPACTION_SQL = """
+SELECT observed_at, mmsi, latitude, longitude, signed_gate_distance_nm, vessel_class,
+       capacity_dwt, gate
+FROM telemetry
+"""
+
+DAILY_COVERAGE_QUALITY_SQL = _CROSSINGS_CTE + f"""
+, bd AS (
+    SELECT *, CAST(timezone('UTC', observed_at) AS DATE) AS observed_date FROM b
+), q AS (
+    SELECT gate, observed_at,
+           lag(observed_at) OVER (PARTITION BY gate, mmsi ORDER BY {_HISTORY_ORDER}) AS prev_at
+    FROM b
+), gaps AS (
+    SELECT gate, CAST(timezone('UTC', observed_at) AS DATE) AS observed_date,
+           count(*) AS long_gaps
+    FROM q WHERE prev_at IS NOT NULL AND epoch(observed_at) - epoch(prev_at) > 1800
+    GROUP BY 1, 2
+), dr AS (
+    SELECT gate, observed_date, count(*) AS distinct_rows
+    FROM (SELECT DISTINCT observed_at, mmsi, latitude, longitude, signed_gate_distance_nm,
+                          vessel_class, capacity_dwt, gate, observed_date FROM bd)
+    GROUP BY 1, 2
+), pd AS (
+    SELECT gate, observed_date, count(*) AS observations, count(DISTINCT mmsi) AS vessels,
+           count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL
+                            OR isnan(latitude) OR isnan(longitude)) AS unusable_rows
+    FROM bd GROUP BY 1, 2
+)
+SELECT pd.gate, pd.observed_date, CAST(observations AS BIGINT) AS observations,
+       CAST(vessels AS BIGINT) AS vessels, CAST(unusable_rows AS BIGINT) AS unusable_rows,
+       CAST(observations - distinct_rows AS BIGINT) AS repeated_rows,
+       CAST(coalesce(long_gaps, 0) AS BIGINT) AS long_gaps
+FROM pd JOIN dr USING (gate, observed_date) LEFT JOIN gaps USING (gate, observed_date)
+"""
+
+FLUX_MOVING_BASELINE_SQL = _CROSSINGS_CTE + """
+, daily AS (
+    SELECT gate, event_date,
+           coalesce(sum(capacity_dwt) FILTER (WHERE direction = 'outbound'), 0) AS ob
+    FROM ev GROUP BY 1, 2
+), spans AS (
+    SELECT gate, min(event_date) AS f, max(event_date) AS l FROM ev GROUP BY gate
+), cal AS (
+    SELECT gate, CAST(unnest(generate_series(CAST(f AS TIMESTAMP), CAST(l AS TIMESTAMP),
+                                             INTERVAL 1 DAY)) AS DATE) AS event_date
+    FROM spans
+), dense AS (
+    SELECT cal.gate, cal.event_date, CAST(coalesce(daily.ob, 0) AS BIGINT) AS outbound_capacity_dwt
+    FROM cal LEFT JOIN daily USING (gate, event_date)
+), w AS (
+    SELECT *,
+           avg(outbound_capacity_dwt) OVER (PARTITION BY gate ORDER BY event_date
+                                            ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS a,
+           count(*) OVER (PARTITION BY gate ORDER BY event_date
+                          ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS c
+    FROM dense
+)
+SELECT gate, event_date, outbound_capacity_dwt,
+       CASE WHEN c = 7 THEN a END AS baseline_dwt,
+       CASE WHEN c = 7 AND a <> 0 THEN outbound_capacity_dwt / a END AS ratio
+FROM w
+"""
+
+CROSSINGS_WITH_BUFFER_SQL = _CROSSINGS_CTE + f"""
+, s AS (
+    SELECT *, CASE WHEN d > 0.1 THEN 1 WHEN d < -0.1 THEN -1 END AS side FROM b
+), sp AS (
+    SELECT *, last_value(side IGNORE NULLS) OVER (
+        PARTITION BY gate, mmsi ORDER BY {_HISTORY_ORDER}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_side
+    FROM s
+), be AS (
+    SELECT gate, observed_at AS "timestamp",
+           CAST(timezone('UTC', observed_at) AS DATE) AS event_date, mmsi,
+           CASE WHEN side > 0 THEN 'outbound' ELSE 'inbound' END AS direction,
+           vessel_class, capacity_dwt, laden_direction
+    FROM sp WHERE side IS NOT NULL AND prev_side IS NOT NULL AND side <> prev_side
+)
+SELECT be.gate, be."timestamp", be.event_date, be.mmsi, be.direction, be.vessel_class,
+       be.capacity_dwt, be.direction = be.laden_direction AS laden,
+       'direction' AS laden_method,
+       CASE WHEN be.vessel_class IS NULL THEN NULL
+            ELSE coalesce(lk.commodity, 'unknown') END AS commodity,
+       be.capacity_dwt * CASE WHEN be.vessel_class IS NULL THEN NULL
+                              ELSE coalesce(lk.ncv, 0.0) END AS energy_gj
+FROM be LEFT JOIN lk ON be.vessel_class = lk.vessel_class
+"""
+
+LINGERING_VESSELS_SQL = _CROSSINGS_CTE + f"""
+, s AS (
+    SELECT *, (d IS NOT NULL AND abs(d) <= 0.5) AS in_band FROM b
+), r AS (
+    SELECT *,
+           sum(CASE WHEN in_band THEN 0 ELSE 1 END) OVER (
+               PARTITION BY gate, mmsi ORDER BY {_HISTORY_ORDER}
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS breaks,
+           lag(d) OVER (PARTITION BY gate, mmsi ORDER BY {_HISTORY_ORDER}) AS prev_d,
+           lag(in_band) OVER (PARTITION BY gate, mmsi ORDER BY {_HISTORY_ORDER}) AS prev_in
+    FROM s
+), ep AS (
+    SELECT gate, mmsi, min(observed_at) AS started_at, max(observed_at) AS ended_at,
+           count(*) AS observations,
+           count(*) FILTER (WHERE coalesce(prev_in, false)
+                            AND ((d > 0 AND prev_d < 0) OR (d < 0 AND prev_d > 0))) AS sign_changes
+    FROM r WHERE in_band GROUP BY gate, mmsi, breaks
+)
+SELECT gate, mmsi, started_at, ended_at, CAST(observations AS BIGINT) AS observations,
+       CAST(sign_changes AS BIGINT) AS sign_changes
+FROM ep WHERE epoch(ended_at) - epoch(started_at) >= 1800
+"""

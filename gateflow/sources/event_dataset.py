@@ -50,18 +50,17 @@ def partition_footprint(spark: SparkSession, root: str,
                         query_date: dt.date | None = None) -> DataFrame:
     """Data files and bytes of each gate-day folder, as the file system reports them.
 
-    Uses the scan's hidden ``_metadata`` column: each file contributes its size once,
-    and the per-file rows are reduced with a partial aggregate before any shuffle.
+    Lists the dataset with the ``binaryFile`` source: one row per data file with its
+    length, file contents are never read, and a date filter prunes to that day's
+    folders. The per-file rows are aggregated on the cluster.
     """
-    df = spark.read.schema(schemas.CROSSING_EVENTS).parquet(root)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .load(root).select("path", "length", "gate", "event_date"))
+    files = files.withColumn("event_date", F.col("event_date").cast("date")) \
+        .withColumn("gate", F.col("gate").cast("string"))
     if query_date is not None:
-        df = df.where(F.col("event_date") == F.lit(query_date))
-    files = df.select(
-        "gate", "event_date",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size"),
-    ).distinct()
+        files = files.where(F.col("event_date") == F.lit(query_date))
     return files.groupBy("gate", "event_date").agg(
         F.count(F.lit(1)).alias("file_count"),
-        F.sum("file_size").cast("long").alias("partition_bytes"),
+        F.sum("length").cast("long").alias("partition_bytes"),
     )

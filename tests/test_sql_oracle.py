@@ -8,6 +8,7 @@ from gateflow.plans import crossing_jobs as C
 from gateflow.plans import dashboard_jobs as V
 from gateflow.plans import duckdb_sql as Q
 from gateflow.plans import track_jobs as K
+from gateflow.plans import vessel_jobs as W
 
 from oracle import assert_same_rows, connect
 
@@ -35,6 +36,12 @@ CASES = [
     (K.telemetry_dedup, Q.TELEMETRY_DEDUP_SQL),
     (K.shared_mmsi_screen, Q.SHARED_MMSI_SCREEN_SQL),
     (K.observation_gaps, Q.OBSERVATION_GAPS_SQL),
+    (K.daily_coverage_quality, Q.DAILY_COVERAGE_QUALITY_SQL),
+    (K.crossings_with_buffer, Q.CROSSINGS_WITH_BUFFER_SQL),
+    (K.lingering_vessels, Q.LINGERING_VESSELS_SQL),
+    (K.telemetry_compaction, Q.TELEMETRY_COMPACTION_SQL),
+    (C.flux_moving_baseline, Q.FLUX_MOVING_BASELINE_SQL),
+    (W.vessel_metadata_latest, Q.VESSEL_METADATA_LATEST_SQL),
 ]
 
 
