@@ -36,15 +36,26 @@ def gate_transitions(events: DataFrame, flagged_ids: DataFrame) -> DataFrame:
     )
 
 
+# Links up to this many are ranked in driver memory (a few arrays of this length);
+# larger link tables stay on the cluster and each iteration is a join.
+MAX_DRIVER_LINKS = 2_000_000
+
+
 def gate_rank(spark: SparkSession, gate_names: DataFrame, transitions: DataFrame,
               damping: float = DAMPING, tolerance: float = 1e-12,
-              max_iterations: int = 1000) -> DataFrame:
+              max_iterations: int = 1000,
+              max_driver_links: int = MAX_DRIVER_LINKS) -> DataFrame:
     """PageRank of the registered gates over the transition network (self-links excluded).
 
-    The link table is aggregated on the cluster; it has at most one row per ordered pair
-    of registered gates, and the gate count is checked against the broadcast bound, so
-    the driver only ever holds an ``N × N`` matrix of a bounded, known-small ``N``.
-    Gates without outgoing links spread their rank evenly (the usual dangling rule).
+    Power iteration on ``r = (1 - d)/N + d·(r·P + dangling mass / N)``, where ``P`` is the
+    link table with weights normalised by each gate's outgoing total and gates without
+    outgoing links spread their rank evenly. The rank vector has one entry per
+    registered gate; the gate count is checked against the broadcast bound, so the
+    vector is small enough to hold on the driver and to broadcast. The links are
+    aggregated on the cluster. A bounded count decides where they are used: up to
+    ``max_driver_links`` they are fetched once and each step is a sparse product in
+    memory; beyond it each step joins the links with the broadcast vector on the
+    cluster and only the new vector comes back.
     """
     names = [r["name"] for r in gate_names.select("name").distinct().orderBy("name").collect()]
     n = len(names)
@@ -52,24 +63,48 @@ def gate_rank(spark: SparkSession, gate_names: DataFrame, transitions: DataFrame
         raise ValueError(f"{n} gates exceed the ranking bound of {MAX_BROADCAST_ROWS}")
     if n == 0:
         return spark.createDataFrame([], "gate string, rank double")
-    index = {g: i for i, g in enumerate(names)}
-    links = transitions.where(F.col("from_gate") != F.col("to_gate")).select(
-        "from_gate", "to_gate", "transitions").collect()
-    w = np.zeros((n, n))
-    for r in links:
-        a, b = index.get(r["from_gate"]), index.get(r["to_gate"])
-        if a is not None and b is not None:
-            w[a, b] += r["transitions"]
-    out = w.sum(axis=1)
-    dangling = out == 0
-    p = np.divide(w, out[:, None], out=np.zeros_like(w), where=~dangling[:, None])
+    index = spark.createDataFrame([(g, i) for i, g in enumerate(names)], "gate string, idx int")
+    idx = F.broadcast(index)
+    links = (
+        transitions.where(F.col("from_gate") != F.col("to_gate"))
+        .join(idx.withColumnsRenamed({"gate": "from_gate", "idx": "src"}), "from_gate")
+        .join(idx.withColumnsRenamed({"gate": "to_gate", "idx": "dst"}), "to_gate")
+        .groupBy("src", "dst").agg(F.sum("transitions").cast("double").alias("w"))
+    )
+    out_w = links.groupBy("src").agg(F.sum("w").alias("_out"))
+    # Each link's share of its source gate's outgoing total.
+    shares = links.join(out_w, "src").select(
+        "src", "dst", (F.col("w") / F.col("_out")).alias("p"))
+    has_out = np.zeros(n, dtype=bool)
+    for r in out_w.select("src").collect():
+        has_out[r["src"]] = True
+
+    if shares.limit(max_driver_links + 1).count() <= max_driver_links:
+        table = shares.toPandas()
+        src = table["src"].to_numpy(dtype=np.int64)
+        dst = table["dst"].to_numpy(dtype=np.int64)
+        p = table["p"].to_numpy(dtype=np.float64)
+
+        def spread(r: np.ndarray) -> np.ndarray:
+            return np.bincount(dst, weights=r[src] * p, minlength=n)
+    else:
+        def spread(r: np.ndarray) -> np.ndarray:
+            vec = spark.createDataFrame([(i, float(v)) for i, v in enumerate(r)],
+                                        "src int, r double")
+            moved = (shares.join(F.broadcast(vec), "src")
+                     .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("m")))
+            res = np.zeros(n)
+            for row in moved.collect():
+                res[row["dst"]] = row["m"]
+            return res
+
     r = np.full(n, 1.0 / n)
     for _ in range(max_iterations):
-        nxt = (1 - damping) / n + damping * (r @ p + r[dangling].sum() / n)
-        if np.abs(nxt - r).sum() < tolerance:
-            r = nxt
-            break
+        nxt = (1 - damping) / n + damping * (spread(r) + r[~has_out].sum() / n)
+        done = np.abs(nxt - r).sum() < tolerance
         r = nxt
+        if done:
+            break
     r = r / r.sum()
-    return spark.createDataFrame([(g, float(r[i])) for g, i in index.items()],
+    return spark.createDataFrame([(g, float(r[i])) for i, g in enumerate(names)],
                                  "gate string, rank double")

@@ -42,11 +42,11 @@ def merge_latest(dimension: DataFrame | None, reports: DataFrame) -> DataFrame:
     return rows.groupBy("mmsi").agg(winner.alias("_w")).select("mmsi", "_w.*")
 
 
-def metadata_history(reports: DataFrame) -> DataFrame:
-    """Versions of each vessel's static data with validity intervals.
+def version_starts(reports: DataFrame) -> DataFrame:
+    """Reports that open a new version of a vessel's static data.
 
-    Exact repeats are dropped; consecutive reports with equal attributes (null equals
-    null) form one version; a value that comes back after a change opens a new one.
+    Exact repeats are dropped; a report opens a version when it is the vessel's first or
+    its attributes differ from the report before (null equals null).
     """
     rows = reports.select(*REPORT_COLUMNS).distinct()
     order = ["reported_at", *ATTRIBUTES]
@@ -55,7 +55,11 @@ def metadata_history(reports: DataFrame) -> DataFrame:
         previous={"_prev_attrs": _attrs_struct()}, has_previous="_has_prev",
     )
     starts = seq.where(~F.col("_has_prev") | ~_attrs_struct().eqNullSafe(F.col("_prev_attrs")))
-    starts = starts.select("mmsi", F.col("reported_at").alias("valid_from"), *ATTRIBUTES)
+    return starts.select("mmsi", F.col("reported_at").alias("valid_from"), *ATTRIBUTES)
+
+
+def version_intervals(starts: DataFrame) -> DataFrame:
+    """Validity intervals from :func:`version_starts`: each version ends where the next begins."""
     nxt = scan_sequences(
         starts, ["mmsi"], ["valid_from", *ATTRIBUTES], time_col="valid_from",
         previous={"valid_to": F.col("valid_from")}, reverse=True,
@@ -66,6 +70,16 @@ def metadata_history(reports: DataFrame) -> DataFrame:
     )
 
 
+def metadata_history(reports: DataFrame) -> DataFrame:
+    """Versions of each vessel's static data with validity intervals.
+
+    Exact repeats are dropped; consecutive reports with equal attributes (null equals
+    null) form one version; a value that comes back after a change opens a new one.
+    Jobs over large report tables store :func:`version_starts` before the second scan.
+    """
+    return version_intervals(version_starts(reports))
+
+
 def winning_reports(reports: DataFrame) -> DataFrame:
     """One report per ``(mmsi, reported_at)``: the smallest attributes, nulls first."""
     return reports.groupBy("mmsi", "reported_at").agg(

@@ -34,6 +34,19 @@ def events_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crossing events derived once, stored as a working table and read back.
+
+    For jobs that run a second ordered scan over the events: a scan reads its input
+    twice (the rows and the per-bucket summaries), so without a stored table the whole
+    event derivation would run twice. Storing also cuts the lineage, so a lost executor
+    only recomputes from the stored events.
+    """
+    path = run_folder(spark, "crossing-events-working")
+    events_of(spark, data_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(schemas.CROSSING_EVENTS).parquet(path).select(*schemas.EVENT_COLUMNS)
+
+
 # --- gate registry and crossing chain -------------------------------------------
 
 def gate_registry(spark: SparkSession, data_dir: str) -> DataFrame:

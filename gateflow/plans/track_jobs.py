@@ -11,7 +11,7 @@ from gateflow.operators import crossings as X
 from gateflow.operators import energy as E
 from gateflow.operators import network as N
 from gateflow.operators import tracks as K
-from gateflow.plans.crossing_jobs import events_of
+from gateflow.plans.crossing_jobs import stored_events
 from gateflow.functions.timecols import utc_date
 from gateflow.session import run_folder
 from gateflow.sources import tables as T
@@ -93,7 +93,7 @@ def telemetry_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_transition_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = shared_mmsi_screen(spark, data_dir).where(F.col("flagged"))
-    return N.gate_transitions(events_of(spark, data_dir), flagged)
+    return N.gate_transitions(stored_events(spark, data_dir), flagged)
 
 
 def gate_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateflow.operators import vessels as V
-from gateflow.plans.crossing_jobs import events_of
+from gateflow.plans.crossing_jobs import stored_events
 from gateflow.session import run_folder
 from gateflow.sources import tables as T
 
@@ -26,11 +26,18 @@ def vessel_metadata_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vessel_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.metadata_history(T.vessel_reports(spark, data_dir))
+    """Version history of every vessel's static data.
+
+    The version starts are stored as a working table before the second ordered scan,
+    which reads its input twice, so the first scan runs once.
+    """
+    path = run_folder(spark, "vessel-version-starts")
+    V.version_starts(T.vessel_reports(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return V.version_intervals(spark.read.parquet(path))
 
 
 def laden_from_draught(spark: SparkSession, data_dir: str, min_ratio: float = 0.8) -> DataFrame:
-    return V.laden_from_draught(events_of(spark, data_dir), T.vessel_reports(spark, data_dir),
+    return V.laden_from_draught(stored_events(spark, data_dir), T.vessel_reports(spark, data_dir),
                                 min_ratio)
 
 

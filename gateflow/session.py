@@ -15,13 +15,20 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", app_name: str = "gateflow",
                   shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session configured for the jobs: UTC, AQE on, UI off."""
+    """A session configured for the jobs: UTC, AQE on, UI off.
+
+    Adaptive coalescing keeps partitions of at least 64 KB instead of the default 1 MB:
+    event and summary tables are small next to the telemetry, and a partitioned write
+    of them should still spread its gate-day folders over several tasks. Large shuffles
+    are sized by the advisory partition size as usual.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
