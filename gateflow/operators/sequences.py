@@ -68,6 +68,12 @@ def scan_sequences(
     bucket = time_bucket(time_col, bucket_seconds)
     if reverse:
         bucket = -bucket
+    # A history with a null key stays in one bucket: the carry join matches keys by
+    # equality, which never holds for null, so such a history must not need it.
+    any_null_key = F.lit(False)
+    for k in keys:
+        any_null_key = any_null_key | F.col(k).isNull()
+    bucket = F.when(any_null_key, F.lit(0).cast("long")).otherwise(bucket)
     d = df.withColumn(_BUCKET, bucket)
     w = Window.partitionBy(*keys, _BUCKET).orderBy(*_order_exprs(order, reverse))
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -122,5 +128,6 @@ def scan_sequences(
     for n in last_before:
         results.append(F.coalesce(F.col(f"_seq_lb_{n}"), F.col(f"_c_lb_{n}")).alias(n))
     for n in running_sum:
-        results.append((F.col(f"_seq_rs_{n}") + F.col(f"_c_rs_{n}")).alias(n))
+        results.append((F.col(f"_seq_rs_{n}") + F.coalesce(F.col(f"_c_rs_{n}"), F.lit(0)))
+                       .alias(n))
     return out.select(*base_cols, *results)

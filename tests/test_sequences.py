@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from gateflow.operators.sequences import scan_sequences
@@ -12,11 +13,13 @@ from gateflow.operators.sequences import scan_sequences
 BASE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
-def _rows(n=3000, seed=7):
+def _rows(n=3000, seed=7, null_keys=False):
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
         key = 1 if rnd.random() < 0.4 else rnd.randint(2, 30)
+        if null_keys and key > 25:
+            key = None
         t = BASE + dt.timedelta(seconds=rnd.randint(0, 5 * 86400))
         v = rnd.choice([None, rnd.randint(-5, 5)])
         rows.append((key, t, rnd.randint(0, 3), v))
@@ -49,8 +52,9 @@ def _brute(rows):
     return prev, last, run
 
 
-def test_scan_matches_brute_force(spark):
-    rows = _rows()
+@pytest.mark.parametrize("null_keys", [False, True])
+def test_scan_matches_brute_force(spark, null_keys):
+    rows = _rows(null_keys=null_keys)
     df = spark.createDataFrame(rows, "k long, t timestamp, o int, v int")
     out = scan_sequences(
         df, ["k"], ["t", "o", "v"], time_col="t", bucket_seconds=1800,
