@@ -4,8 +4,9 @@ Crossing detection needs, for every report, values from the report before it in
 vessel's history at a gate. A plain window partitioned by ``(gate, mmsi)`` sends a
 whole history to one task, and a shared default id can hold a large share of all rows.
 
-Here each history is cut into fixed time buckets. Windows run per
-``(keys, bucket)``, so a hot id spreads over as many tasks as it has buckets. The
+Here each history is cut into time buckets: an hour by default, and busy hours of a
+key are cut into finer slices so that no bucket holds more than a bounded number of
+rows. Windows run per ``(keys, bucket)``, so a hot id spreads over many tasks. The
 values that cross a bucket boundary come from one summary row per bucket (its last
 row, or its totals), carried forward by a second, much smaller window over the
 buckets of each key, and joined back. The result is exactly what a single window
@@ -19,14 +20,60 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateflow.functions.timecols import time_bucket
+from gateflow.operators.gates import MAX_BROADCAST_ROWS
 
-# Width of the history buckets, in seconds. A bucket bounds the rows one task sorts.
+# Width of the history buckets, in seconds.
 DEFAULT_BUCKET_SECONDS = 3600
+# Most rows of one key in one bucket before that bucket is cut into finer time slices.
+DEFAULT_MAX_BUCKET_ROWS = 1_000_000
 
 _BUCKET = "_seq_bucket"
 
 
+def _with_buckets(df: DataFrame, keys: list[str], time_col: str, bucket_seconds: int,
+                  max_bucket_rows: int | None, reverse: bool) -> DataFrame:
+    """``df`` with the bucket index of every row, ascending along each key's history.
+
+    A bucket is ``bucket_seconds`` wide. When one key has more than ``max_bucket_rows``
+    rows in a bucket (a default id shared by many transponders, say), that bucket is cut
+    into as many equal time slices as needed, so a hot id spreads over more tasks. The
+    busy buckets are found with a map-side counted aggregate; there is at most one per
+    ``max_bucket_rows`` input rows, so the table is broadcast when a bounded fetch shows
+    it small, and joined by shuffle otherwise. Slices follow time, so the order of each
+    history is unchanged. A history with a null key stays in one bucket: the carry join
+    matches keys by equality, which never holds for null.
+    """
+    seconds = F.unix_seconds(F.col(time_col))
+    any_null_key = F.lit(False)
+    for k in keys:
+        any_null_key = any_null_key | F.col(k).isNull()
+    d = df.withColumn("_seq_coarse", F.floor(seconds / F.lit(int(bucket_seconds))))
+    offset = seconds - F.col("_seq_coarse") * F.lit(int(bucket_seconds))
+    slice_index = F.lit(0).cast("long")
+    if max_bucket_rows is not None:
+        busy = (
+            d.where(~any_null_key).groupBy(*keys, "_seq_coarse")
+            .agg(F.count(F.lit(1)).alias("_seq_n"))
+            .where(F.col("_seq_n") > F.lit(int(max_bucket_rows)))
+            .select(*keys, "_seq_coarse",
+                    F.least(F.ceil(F.col("_seq_n") / F.lit(int(max_bucket_rows))),
+                            F.lit(int(bucket_seconds))).cast("long").alias("_seq_slices"))
+        )
+        fetched = busy.limit(MAX_BROADCAST_ROWS + 1).collect()
+        if fetched:
+            if len(fetched) <= MAX_BROADCAST_ROWS:
+                busy = F.broadcast(df.sparkSession.createDataFrame(fetched, busy.schema))
+            d = d.join(busy, [*keys, "_seq_coarse"], "left")
+            slice_index = F.coalesce(
+                F.floor(offset * F.col("_seq_slices") / F.lit(int(bucket_seconds))),
+                F.lit(0).cast("long"))
+    bucket = F.col("_seq_coarse") * F.lit(int(bucket_seconds)) + slice_index
+    if reverse:
+        bucket = -bucket
+    bucket = F.when(any_null_key, F.lit(0).cast("long")).otherwise(bucket)
+    return d.withColumn(_BUCKET, bucket.cast("long")).select(*df.columns, _BUCKET)
+
+
 def _order_exprs(order: Sequence[str], reverse: bool) -> list[Column]:
     if reverse:
         return [F.col(c).desc_nulls_last() for c in order]
@@ -44,6 +91,7 @@ def scan_sequences(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     has_previous: str | None = None,
     reverse: bool = False,
+    max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ordered-history columns to every row of ``df``.
 
@@ -58,6 +106,9 @@ def scan_sequences(
     ``order`` names the ordering columns, ascending with nulls first; with
     ``reverse`` the history runs backwards (descending, nulls last), so ``previous``
     gives the next row. ``time_col`` must be the first ordering column and never null.
+
+    ``max_bucket_rows`` bounds the rows of one key in one bucket: busier buckets are cut
+    into equal time slices (down to one second). ``None`` keeps plain time buckets.
     """
     previous = dict(previous or {})
     last_before = dict(last_before or {})
@@ -65,16 +116,8 @@ def scan_sequences(
     keys = list(keys)
     base_cols = list(df.columns)
 
-    bucket = time_bucket(time_col, bucket_seconds)
-    if reverse:
-        bucket = -bucket
-    # A history with a null key stays in one bucket: the carry join matches keys by
-    # equality, which never holds for null, so such a history must not need it.
-    any_null_key = F.lit(False)
-    for k in keys:
-        any_null_key = any_null_key | F.col(k).isNull()
-    bucket = F.when(any_null_key, F.lit(0).cast("long")).otherwise(bucket)
-    d = df.withColumn(_BUCKET, bucket)
+    with_bucket = _with_buckets(df, keys, time_col, bucket_seconds, max_bucket_rows, reverse)
+    d = with_bucket
     w = Window.partitionBy(*keys, _BUCKET).orderBy(*_order_exprs(order, reverse))
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     w_upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -102,7 +145,7 @@ def scan_sequences(
         d = d.withColumn(f"_seq_rs_{n}", F.sum(F.coalesce(e, F.lit(0))).over(w_upto))
         tail_cols.append(F.sum(F.coalesce(e, F.lit(0))).alias(f"_t_rs_{n}"))
 
-    bucketed = df.withColumn(_BUCKET, bucket)
+    bucketed = with_bucket
     tails = bucketed.groupBy(*keys, _BUCKET).agg(*tail_cols)
     wb = Window.partitionBy(*keys).orderBy(_BUCKET)
     wb_before = wb.rowsBetween(Window.unboundedPreceding, -1)

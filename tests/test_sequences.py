@@ -52,14 +52,17 @@ def _brute(rows):
     return prev, last, run
 
 
-@pytest.mark.parametrize("null_keys", [False, True])
-def test_scan_matches_brute_force(spark, null_keys):
+@pytest.mark.parametrize("null_keys,max_rows", [
+    (False, 1_000_000), (True, 1_000_000), (False, None), (True, 5), (False, 3),
+])
+def test_scan_matches_brute_force(spark, null_keys, max_rows):
+    """A bound of a few rows cuts the hot key's busy buckets into one-second slices."""
     rows = _rows(null_keys=null_keys)
     df = spark.createDataFrame(rows, "k long, t timestamp, o int, v int")
     out = scan_sequences(
         df, ["k"], ["t", "o", "v"], time_col="t", bucket_seconds=1800,
         previous={"p": F.col("v")}, last_before={"lb": F.col("v")}, running_sum={"s": F.col("v")},
-        has_previous="hp",
+        has_previous="hp", max_bucket_rows=max_rows,
     ).collect()
     prev, last, run = _brute(rows)
     got_prev, got_last, got_run = {}, {}, {}
@@ -87,6 +90,15 @@ def test_bucket_width_does_not_change_results(spark):
     assert go(60) == go(10**9)
 
 
+def test_reverse_scan_with_sliced_buckets(spark):
+    rows = [(1, BASE + dt.timedelta(seconds=s), 0, s) for s in (0, 1, 1, 2, 40, 41, 3599, 3600)]
+    df = spark.createDataFrame(rows, "k long, t timestamp, o int, v int")
+    out = scan_sequences(df, ["k"], ["t", "o", "v"], time_col="t", previous={"nxt": F.col("v")},
+                         reverse=True, bucket_seconds=3600, max_bucket_rows=2)
+    assert sorted((r.v, r.nxt) for r in out.collect()) == [
+        (0, 1), (1, 1), (1, 2), (2, 40), (40, 41), (41, 3599), (3599, 3600), (3600, None)]
+
+
 def test_reverse_scan_gives_next_row(spark):
     rows = [(1, BASE + dt.timedelta(hours=h), 0, h) for h in (0, 5, 30, 31)]
     df = spark.createDataFrame(rows, "k long, t timestamp, o int, v int")
