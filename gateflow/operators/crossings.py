@@ -20,7 +20,11 @@ from gateflow.functions import geometry as G
 from gateflow.functions.timecols import utc_date
 from gateflow.operators import energy as E
 from gateflow.operators.gates import bind_to_gates, gate_geometry
-from gateflow.operators.sequences import DEFAULT_BUCKET_SECONDS, scan_sequences
+from gateflow.operators.sequences import (
+    DEFAULT_BUCKET_SECONDS,
+    DEFAULT_MAX_BUCKET_ROWS,
+    scan_sequences,
+)
 
 # Order of a vessel's reports at a gate: time first, then position, class and
 # capacity, nulls first, so that reports in the same second have a fixed order.
@@ -58,7 +62,8 @@ def signed_gate_distance(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
 
 def with_previous_distance(bound: DataFrame,
                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                           order: tuple[str, ...] = HISTORY_ORDER) -> DataFrame:
+                           order: tuple[str, ...] = HISTORY_ORDER,
+                           max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
     """Add ``previous_distance_nm``: distance of the vessel's report before, at this gate.
 
     The whole history counts, across days, so a crossing over midnight is found.
@@ -67,7 +72,7 @@ def with_previous_distance(bound: DataFrame,
     return scan_sequences(
         bound, HISTORY_KEYS, order,
         previous={"previous_distance_nm": F.col("distance_nm")},
-        bucket_seconds=bucket_seconds,
+        bucket_seconds=bucket_seconds, max_bucket_rows=max_bucket_rows,
     )
 
 
@@ -145,6 +150,7 @@ def gate_crossings(
     commodity_factors: DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     order: tuple[str, ...] = HISTORY_ORDER,
+    max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Every crossing event of registered gates, with laden tag, commodity and energy.
 
@@ -152,6 +158,7 @@ def gate_crossings(
     telemetry columns are carried through binding for it.
     """
     keep = tuple(c for c in order if c not in TELEMETRY_COLUMNS)
-    seq = with_previous_distance(bound_observations(telemetry, gates, keep), bucket_seconds, order)
+    seq = with_previous_distance(bound_observations(telemetry, gates, keep), bucket_seconds, order,
+                                 max_bucket_rows)
     lookup = E.energy_lookup(class_commodities, commodity_factors)
     return events_from_history(seq, lookup)

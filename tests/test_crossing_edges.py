@@ -117,3 +117,31 @@ def test_swapping_endpoints_negates_distance(spark):
 def test_north_south_gate_bearing_is_east_or_west(spark):
     meta = gate_midpoint_bearing(gates(spark, [("ns", 1.0, 5.0, 0.0, 5.0, "outbound")])).first()
     assert meta.outbound_bearing_deg == 90.0
+
+
+def test_sliced_busy_hours_give_the_same_events(spark):
+    """A hot id oscillating many times within one hour, with repeats and equal times."""
+    rows = []
+    for i in range(240):
+        lat = (0.01 if i % 3 else -0.01) * (1 + i % 5)
+        rows.append(row(f"2026-03-15 10:{i // 4:02d}:{(i % 4) * 15:02d}", lat))
+        if i % 17 == 0:
+            rows.append(row(f"2026-03-15 10:{i // 4:02d}:{(i % 4) * 15:02d}", lat))
+            rows.append(row(f"2026-03-15 10:{i // 4:02d}:{(i % 4) * 15:02d}", -lat))
+    rows += [row("2026-03-15 09:59:00", -0.2, mmsi=2), row("2026-03-15 11:00:00", 0.2, mmsi=2)]
+    plain = run(spark, rows, max_bucket_rows=None)
+    assert plain == run(spark, rows, max_bucket_rows=4)
+    assert plain == run(spark, rows, bucket_seconds=10**9, max_bucket_rows=None)
+    assert len(plain) > 100
+
+
+def test_sliced_buckets_on_sample_tables(spark, odd_dir):
+    from gateflow.sources import tables as T
+
+    def go(**kw):
+        ev = X.gate_crossings(T.telemetry(spark, odd_dir), T.gates(spark, odd_dir),
+                              T.class_commodities(spark, odd_dir),
+                              T.commodity_factors(spark, odd_dir), **kw)
+        return sorted(ev.collect(), key=repr)
+
+    assert go(max_bucket_rows=None) == go(max_bucket_rows=2)
