@@ -12,6 +12,8 @@ Rows shuffle once, on ``(gate, mmsi, time bucket)``, for the ordered history; se
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -162,3 +164,37 @@ def gate_crossings(
                                  max_bucket_rows)
     lookup = E.energy_lookup(class_commodities, commodity_factors)
     return events_from_history(seq, lookup)
+
+
+def gate_crossings_on_day(
+    telemetry: DataFrame,
+    gates: DataFrame,
+    class_commodities: DataFrame,
+    commodity_factors: DataFrame,
+    day: dt.date,
+    order: tuple[str, ...] = HISTORY_ORDER,
+) -> DataFrame:
+    """Crossing events dated ``day`` (UTC), exactly as :func:`gate_crossings` gives them.
+
+    An event on ``day`` needs the day's reports and, per vessel and gate, only the last
+    report before the day, however long ago. That report comes from a grouped
+    aggregate combined map-side, so only the day's rows (and one row per history) are
+    shuffled and sorted, not the whole history. The day bounds are pushed to the scan.
+    """
+    start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
+    keep = tuple(c for c in order if c not in TELEMETRY_COLUMNS)
+    t = F.col("observed_at")
+    on_day = telemetry.where((t >= F.lit(start)) & (t < F.lit(end)))
+    before = telemetry.where(t < F.lit(start))
+    cols = [*TELEMETRY_COLUMNS, *keep]
+    last = (
+        before.groupBy(*HISTORY_KEYS)
+        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]),
+                      F.struct(*[F.col(c) for c in order])).alias("_last"))
+        .select("_last.*")
+    )
+    rows = on_day.select(*cols).unionByName(last)
+    seq = with_previous_distance(bound_observations(rows, gates, keep), order=order)
+    lookup = E.energy_lookup(class_commodities, commodity_factors)
+    return events_from_history(seq, lookup).where(F.col("event_date") == F.lit(day))

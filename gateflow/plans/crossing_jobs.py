@@ -34,6 +34,15 @@ def events_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def events_on_day(spark: SparkSession, data_dir: str, query_date: dt.date | str) -> DataFrame:
+    """Crossing events of one day: the day's reports plus each history's last one before."""
+    return X.gate_crossings_on_day(
+        T.telemetry(spark, data_dir), T.gates(spark, data_dir),
+        T.class_commodities(spark, data_dir), T.commodity_factors(spark, data_dir),
+        flux_ops.as_date(query_date),
+    )
+
+
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crossing events derived once, stored as a working table and read back.
 
@@ -131,12 +140,12 @@ def daily_flux(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_flux_ordered(spark: SparkSession, data_dir: str,
                        query_date: dt.date | str = DEFAULT_QUERY_DATE) -> DataFrame:
-    return flux_ops.daily_flux_for_day(events_of(spark, data_dir), query_date)
+    return flux_ops.daily_flux_for_day(events_on_day(spark, data_dir, query_date), query_date)
 
 
 def laden_energy_by_gate(spark: SparkSession, data_dir: str,
                          query_date: dt.date | str = DEFAULT_QUERY_DATE) -> DataFrame:
-    return flux_ops.laden_energy_by_gate(events_of(spark, data_dir), query_date)
+    return flux_ops.laden_energy_by_gate(events_on_day(spark, data_dir, query_date), query_date)
 
 
 def flux_by_vessel_class(spark: SparkSession, data_dir: str) -> DataFrame:

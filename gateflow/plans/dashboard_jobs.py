@@ -10,7 +10,11 @@ from gateflow.operators import dashboard as V
 from gateflow.operators import flux as flux_ops
 from gateflow.operators import gates as gate_ops
 from gateflow.operators import reports
-from gateflow.plans.crossing_jobs import DEFAULT_QUERY_DATE, build_event_dataset, events_of
+from gateflow.plans.crossing_jobs import (
+    DEFAULT_QUERY_DATE,
+    build_event_dataset,
+    events_on_day,
+)
 from gateflow.session import run_folder
 from gateflow.sources import event_dataset as ds
 from gateflow.sources import tables as T
@@ -52,7 +56,7 @@ def publish_site_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overlay(spark: SparkSession, data_dir: str, query_date) -> DataFrame:
-    energy = flux_ops.laden_energy_by_gate(events_of(spark, data_dir), query_date)
+    energy = flux_ops.laden_energy_by_gate(events_on_day(spark, data_dir, query_date), query_date)
     return V.gate_flux_overlay(gate_midpoint_bearing(spark, data_dir), energy)
 
 
@@ -101,5 +105,6 @@ def snapshot_reconciliation(spark: SparkSession, data_dir: str,
     published = reports.read_gate_metadata_document(spark, metadata_path)
     metadata_ok = reports.same_rows(published, gate_midpoint_bearing(spark, data_dir))
     return reports.snapshot_reconciliation(
-        reports.read_snapshot(spark, snapshot_path), events_of(spark, data_dir), day, metadata_ok
+        reports.read_snapshot(spark, snapshot_path), events_on_day(spark, data_dir, day), day,
+        metadata_ok
     )

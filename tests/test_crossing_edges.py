@@ -145,3 +145,29 @@ def test_sliced_buckets_on_sample_tables(spark, odd_dir):
         return sorted(ev.collect(), key=repr)
 
     assert go(max_bucket_rows=None) == go(max_bucket_rows=2)
+
+
+def test_one_day_derivation_equals_whole_history(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from gateflow.sources import tables as T
+
+    args = (T.telemetry(spark, odd_dir), T.gates(spark, odd_dir),
+            T.class_commodities(spark, odd_dir), T.commodity_factors(spark, odd_dir))
+    whole = X.gate_crossings(*args)
+    days = sorted(r["event_date"] for r in whole.select("event_date").distinct().collect())
+    picked = days[:2] + days[len(days) // 2:len(days) // 2 + 1] + days[-2:]
+    for day in [*picked, dt.date(1999, 1, 1)]:
+        want = sorted(whole.where(F.col("event_date") == F.lit(day)).collect(), key=repr)
+        got = sorted(X.gate_crossings_on_day(*args, day).collect(), key=repr)
+        assert got == want, day
+
+
+def test_one_day_derivation_finds_crossing_after_long_silence(spark):
+    rows = [row("2026-03-01 08:00:00", -0.1), row("2026-03-15 00:00:00", 0.1),
+            row("2026-03-15 12:00:00", -0.1), row("2026-03-16 00:00:00", 0.1)]
+    ev = X.gate_crossings_on_day(telemetry(spark, rows), gates(spark, [LINE]),
+                                 class_commodities(spark), commodity_factors(spark),
+                                 dt.date(2026, 3, 15))
+    got = sorted((r.timestamp, r.direction) for r in ev.collect())
+    assert [d for _, d in got] == ["outbound", "inbound"]
