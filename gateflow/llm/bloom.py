@@ -55,3 +55,14 @@ def probe(rows: DataFrame, words: DataFrame, block: Column, mask: Column,
             F.col("_word").bitwiseAND(F.col("_mask")) == F.col("_mask"), F.lit(False)))
         .drop("_block", "_word", "_probed", "_mask")
     )
+
+
+def split_by_key(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``keys``, and those where it surely isn't.
+
+    ``keys`` has one column of that name. Lets a join with few keys shuffle few rows.
+    """
+    blocks = blocks_for(keys.count())
+    probed = probe(rows, build_filter(keys, F.col(key), blocks),
+                   *block_and_mask(F.col(key), blocks), "_named")
+    return probed.where("_named").drop("_named"), probed.where("not _named").drop("_named")

@@ -17,9 +17,11 @@ from gateflow.llm import (
     byte_bpe,
     exact_dedup,
     language_id,
+    near_dedup,
     packing,
     secret_scan,
     token_counts,
+    vector_search,
 )
 from gateflow.llm.shipping import ship_package
 
@@ -112,3 +114,14 @@ def mark_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = exact_dedup.mark_copies(table(spark, data_dir, "documents"))
     return marked.select("doc_id", "keep_id", "group_size", "kept",
                          F.lower(F.hex("text_hash")).alias("text_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate texts that every document belongs to."""
+    return near_dedup.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth embedding."""
+    return vector_search.nearest_vectors(
+        table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gateflow.llm.bloom import split_by_key
 from gateflow.llm.working import stored
 
 #: Kind, pattern, the group that holds the secret, and its least length. The first three
@@ -105,3 +106,22 @@ def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
 
     done = F.aggregate(F.filter(secrets, lambda s: s["live"]), start, step)
     return F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
+
+
+def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   owner_col: str = "source") -> DataFrame:
+    """The documents with their own columns and every live-looking secret replaced.
+
+    Widely copied examples stay. Only rows with a live secret are shuffled.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(F.col(id_col).cast("string"), text_col))
+    live = stored(
+        find_secrets(keyed, "_key", text_col, owner_col)
+        .where(F.exists("secrets", lambda s: s["live"]))
+        .select("_key", F.col("secrets").alias("_secrets")).dropDuplicates(["_key"]),
+        "live-secrets")
+    suspects, others = split_by_key(keyed, live.select("_key"), "_key")
+    changed = suspects.join(live, "_key", "left").withColumn(text_col, F.when(
+        F.col("_secrets").isNotNull(), redact(F.col(text_col), F.col("_secrets"))
+    ).otherwise(F.col(text_col)))
+    return others.select(*docs.columns).unionByName(changed.select(*docs.columns))
