@@ -19,6 +19,7 @@ from gateflow.llm import (
     language_id,
     near_dedup,
     packing,
+    repeated_text,
     secret_scan,
     token_counts,
     vector_search,
@@ -125,3 +126,13 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other embeddings of every hundredth embedding."""
     return vector_search.nearest_vectors(
         table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of the rest."""
+    found = repeated_text.remove_repeats(table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"),
+                          lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
