@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 #: pair in a million shares no sketch.
 SKETCHES = 20
 SKETCH_SHINGLES = 3
+#: How often buckets are searched for links between different classes.
+TURNS = 3
 
 _SEEDS = np.random.default_rng(7_919).integers(1, 2**63, SKETCHES, np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -139,9 +141,14 @@ def text_similarity(left: Column | str, right: Column | str) -> Column:
 def candidate_links(buckets: DataFrame, turn: int) -> DataFrame:
     """Links (``a``, ``b``) from each class in a bucket to one member of the bucket.
 
-    Members are chosen by a hash that differs in every turn. A bucket whose members
-    already share a class gives no link, so links stay fewer than bucket entries.
+    Members are chosen by a hash that differs in every turn. After the first turn buckets
+    are parted by text length, which near duplicates share and texts with a common passage
+    mostly don't; the bounds move from turn to turn. A bucket whose members already share
+    a class gives no link, so links stay fewer than bucket entries.
     """
+    if turn:
+        length = F.floor(25 * F.log("size") + F.lit(turn / TURNS))
+        buckets = buckets.withColumn("bucket", F.xxhash64("bucket", length))
     member = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "size", "label")
     classes = buckets.groupBy("bucket", "label").agg(F.min(member).alias("one"))
     centres = stored(
@@ -183,9 +190,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
     are compared whole. Ids must be integers; rows with a null id are left out, and other
     columns are not read.
 
-    Each turn compares, in every bucket, one member of each class with one member of the
-    bucket, until a turn confirms nothing. So the work grows with the number of texts, not
-    of pairs, whatever the size of a group.
+    Each of ``TURNS`` turns compares, in every bucket, one member of each class with one
+    member of the bucket. So the work grows with the number of texts, not of pairs, whatever
+    the size of a group.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
         "id is not null")
@@ -200,19 +207,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
     shared = stored(entries.join(stored(shared, "shared-buckets"), "bucket"), "buckets")
     confirmed_links = labels = None
-    turn = 0
-    while True:
+    for turn in range(TURNS):
         buckets = shared.withColumn("label", F.col("id"))
         if labels is not None:
             buckets = shared.join(labels, "id", "left").withColumn(
                 "label", F.coalesce("label", "id"))
         candidates = stored(candidate_links(buckets, turn), "candidates")
         found = stored(confirmed(candidates, texts), "confirmed")
-        if turn and found.isEmpty():
-            break
         confirmed_links = found if confirmed_links is None else confirmed_links.union(found)
         labels = components(confirmed_links)
-        turn += 1
     degrees = confirmed_links.select(F.explode(F.array("a", "b")).alias("id")).groupBy(
         "id").agg(F.count("*").alias("links"))
     classes = stored(
