@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from gateflow.functions.timecols import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 from gateflow.operators.common import fence
 
-LOCATION_TOPIC = r"^vessels-v2/[^/]*/location$"
-ID_PATTERN = r"^[+-]?[0-9]+$"
+LOCATION_TOPIC = r"^vessels-v2/[^/]*/location\z"
+ID_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Epoch values strictly above this are milliseconds, others seconds.
 MILLISECONDS_ABOVE = 1e12
@@ -109,8 +109,12 @@ def decode_fields(messages: DataFrame) -> DataFrame:
     ``_stage``: the first failing rule among those that do not depend on the box, or
     null when the message yields a position.
     """
+    # The parser ignores text after a value. Inside a list and inside an object such text
+    # is an error, whichever bracket it may hold itself.
+    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    nested = F.try_parse_json(F.concat(F.lit('{"v":'), "payload", F.lit("}")))
     d = _typed(messages.select("topic", "payload", "received_at"), "_v",
-               F.try_parse_json(F.col("payload")))
+               F.when(listed.isNotNull(), F.variant_get(nested, "$.v", "variant")))
     segment = F.get(F.split(F.col("topic"), "/"), 1)
     d = d.withColumn("mmsi", F.when(segment.rlike(ID_PATTERN), segment.try_cast("long")))
     d = _typed(d, "_lat_v", F.variant_get("_v", "$.lat", "variant"))

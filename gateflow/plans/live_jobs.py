@@ -145,7 +145,7 @@ def live_crossings_stream(spark: SparkSession, data_dir: str,
     landed = ingest_positions(spark, data_dir, f"{folder}/ingest")
     gates = T.gates(spark, data_dir).where(F.col("name") == gate_name)
     lookup = E.energy_lookup(T.class_commodities(spark, data_dir), T.commodity_factors(spark, data_dir))
-    positions = S.file_stream(spark, landed, S.schemas.LIVE_POSITIONS, max_files_per_trigger=4)
+    positions = S.file_stream(spark, landed, S.schemas.LIVE_POSITIONS)
     tables = CS.CrossingTables(f"{folder}/crossings")
     query = CS.start_crossing_stream(CS.positions_as_reports(positions, gate_name), tables,
                                      gates, lookup)

@@ -32,6 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "gateflow",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # of repeated keys in a JSON payload, the last one counts
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in conf.items():

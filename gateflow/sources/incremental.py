@@ -50,6 +50,17 @@ def with_source_key(rows: DataFrame) -> DataFrame:
                        line_col.alias("source_line"))
 
 
+#: Folder value that Spark writes for a null partition column.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def match(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on keys that may be null; a null key equals a null key."""
+    other = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys]
+    return left.join(other, same, how).drop(*(f"_right_{key}" for key in keys))
+
+
 def recompute_from(history: DataFrame, new: DataFrame, gates: DataFrame,
                    lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Events of the affected histories from each key's earliest new row onwards.
@@ -64,7 +75,7 @@ def recompute_from(history: DataFrame, new: DataFrame, gates: DataFrame,
         F.min("observed_at").alias("_from"),
         F.max(F.col("observed_at").isNull().cast("int")).cast("boolean").alias("_all"),
     ).checkpoint(eager=True)
-    rows = history.select(*schemas.TELEMETRY_COLUMNS).join(starts, KEYS, "inner")
+    rows = match(history.select(*schemas.TELEMETRY_COLUMNS), starts, KEYS, "inner")
     after = F.col("_all") | F.coalesce(F.col("observed_at") >= F.col("_from"), F.lit(False))
     tail = rows.where(after)
     order_key = F.struct(*[F.col(c) for c in ORDER])
@@ -86,33 +97,34 @@ def replace_events(spark: SparkSession, root: str, fresh: DataFrame, starts: Dat
     """
     stored = ds.read_event_dataset(spark, root)
     in_range = F.col("_all") | (F.col("timestamp") >= F.col("_from"))
-    marked = stored.join(starts, KEYS, "left").withColumn(
+    marked = match(stored, starts, KEYS, "left").withColumn(
         "_replaced", F.coalesce(in_range, F.lit(False)))
     old_replaced = marked.where(F.col("_replaced")).select(*schemas.EVENT_COLUMNS)
     touched = fresh.select("gate", "event_date").union(
         old_replaced.select("gate", "event_date")).distinct().checkpoint(eager=True)
-    stored_touched = marked.join(touched, ["gate", "event_date"], "left_semi")
+    stored_touched = match(marked, touched, ds.PARTITION_COLUMNS, "left_semi")
     proposed = stored_touched.where(~F.col("_replaced")).select(*schemas.EVENT_COLUMNS) \
         .unionByName(fresh)
     before = _fingerprint(stored_touched.select(*schemas.EVENT_COLUMNS))
     after = _fingerprint(proposed)
-    cmp = touched.join(before.withColumnsRenamed({"n": "n0", "h1": "a0", "h2": "b0"}),
-                       ["gate", "event_date"], "left").join(after, ["gate", "event_date"], "left")
+    before = before.withColumnsRenamed({"n": "n0", "h1": "a0", "h2": "b0"})
+    cmp = match(match(touched, before, ds.PARTITION_COLUMNS, "left"), after,
+                ds.PARTITION_COLUMNS, "left")
     same = (F.coalesce("n0", F.lit(0)) == F.coalesce("n", F.lit(0))) \
         & F.col("a0").eqNullSafe(F.col("h1")) & F.col("b0").eqNullSafe(F.col("h2"))
     changed = cmp.where(~same).select(
         "gate", "event_date", F.col("n").isNull().alias("emptied")).checkpoint(eager=True)
     changes = [(r["gate"], r["event_date"], r["emptied"]) for r in changed.collect()]
     if any(not emptied for _, _, emptied in changes):
-        rewrite = proposed.join(changed.where(~F.col("emptied")), ["gate", "event_date"],
-                                "left_semi").checkpoint(eager=True)
+        rewrite = match(proposed, changed.where(~F.col("emptied")), ds.PARTITION_COLUMNS,
+                        "left_semi").checkpoint(eager=True)
         (rewrite.select(*schemas.EVENT_COLUMNS).hint("rebalance", *ds.PARTITION_COLUMNS)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*ds.PARTITION_COLUMNS).parquet(root))
     for gate, day, emptied in changes:
         if emptied:
             fs, path = hadoop_fs(spark, f"{root}/gate={escape_partition_value(gate)}"
-                                        f"/event_date={day.isoformat()}")
+                                        f"/event_date={day or NULL_PARTITION}")
             fs.delete(path, True)
     return changes
 

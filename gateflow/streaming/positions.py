@@ -25,23 +25,24 @@ from gateflow.operators.decode import DEFAULT_BOX, Box, landed_positions
 from gateflow.session import hadoop_fs
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of rows from Parquet files with a declared schema.
 
     ``path`` is a folder that receives files, or one file (then its folder is watched
-    for files of that name). Files are taken in arrival order, a bounded number per
-    micro-batch.
+    for files of that name). A micro-batch takes all files that have arrived, or at most
+    ``max_files_per_trigger`` in arrival order.
     """
     fs, jpath = hadoop_fs(spark, path)
-    reader = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of ``(topic, payload, received_at)`` from Parquet message files."""
     return file_stream(spark, path, schemas.POSITION_MESSAGES, max_files_per_trigger)
 

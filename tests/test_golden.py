@@ -1,4 +1,4 @@
-"""The two-strait scenario: eleven tracks with one crossing each, worked by hand."""
+"""Five made-up tracks at two made-up gates, with totals worked by hand."""
 
 from __future__ import annotations
 
@@ -13,83 +13,70 @@ from gateflow.operators.gates import gate_midpoint_bearing
 
 from builders import class_commodities, commodity_factors, gates, telemetry, ts
 
-HORMUZ = ("strait_of_hormuz", 26.60, 56.19, 26.55, 56.25, "outbound")
-MALACCA = ("strait_of_malacca", 2.60, 101.20, 2.40, 101.45, "outbound")
-SIDES = {
-    "strait_of_hormuz": {"-": (26.559, 56.208), "+": (26.586, 56.240)},
-    "strait_of_malacca": {"-": (2.44, 101.23), "+": (2.58, 101.42)},
-}
+# Made-up gates: one runs east, so its left side is north; one runs north, left is west.
+AMBER = ("amber_channel", 10.0, 20.0, 10.0, 21.0, "inbound")
+TEAL = ("teal_strait", 40.0, 5.0, 41.0, 5.0, "outbound")
+PLACES = {"north": (10.2, 20.5), "south": (9.9, 20.4), "west": (40.5, 4.8), "east": (40.4, 5.3)}
 TRACKS = [
-    ("strait_of_hormuz", 100000001, [("-", "2026-07-16 23:40"), ("+", "2026-07-16 23:48")], "crude_tanker", 300000),
-    ("strait_of_hormuz", 100000002, [("-", "2026-07-17 01:00"), ("-", "2026-07-17 01:05"), ("+", "2026-07-17 01:12")], "crude_tanker", 320000),
-    ("strait_of_hormuz", 100000003, [("+", "2026-07-17 04:20"), ("-", "2026-07-17 04:35")], "product_tanker", 115000),
-    ("strait_of_hormuz", 100000004, [("-", "2026-07-17 08:55"), ("+", "2026-07-17 09:07")], "lng_carrier", 180000),
-    ("strait_of_hormuz", 100000005, [("+", "2026-07-17 14:40"), ("-", "2026-07-17 14:51")], "crude_tanker", 305000),
-    ("strait_of_hormuz", 100000006, [("-", "2026-07-17 20:05"), ("+", "2026-07-17 20:16")], "product_tanker", 520000),
-    ("strait_of_hormuz", 100000007, [("+", "2026-07-18 02:10"), ("-", "2026-07-18 02:23")], "crude_tanker", 310000),
-    ("strait_of_malacca", 200000001, [("-", "2026-07-17 01:00"), ("+", "2026-07-17 01:12")], "crude_tanker", 280000),
-    ("strait_of_malacca", 200000002, [("+", "2026-07-17 04:00"), ("-", "2026-07-17 04:11")], "product_tanker", 90000),
-    ("strait_of_malacca", 200000003, [("-", "2026-07-17 09:00"), ("+", "2026-07-17 09:10")], "lng_carrier", 160000),
-    ("strait_of_malacca", 200000004, [("-", "2026-07-17 15:00"), ("+", "2026-07-17 15:12")], "crude_tanker", 300000),
+    ("amber_channel", 31, "crude_tanker", 50000,
+     [("south", "2025-02-03 06:00"), ("north", "2025-02-03 07:00")]),
+    ("amber_channel", 32, "lng_carrier", 70000,
+     [("north", "2025-02-03 09:00"), ("south", "2025-02-03 11:00")]),
+    ("amber_channel", 33, "product_tanker", 20000,
+     [("north", "2025-02-03 22:00"), ("south", "2025-02-03 23:30"), ("north", "2025-02-04 00:30")]),
+    ("teal_strait", 41, "crude_tanker", 100000,
+     [("east", "2025-02-04 12:00"), ("west", "2025-02-04 13:00")]),
+    ("teal_strait", 42, "crude_tanker", 90000,
+     [("west", "2025-02-04 12:00"), ("west", "2025-02-04 15:00")]),
 ]
 
 
 def _rows():
-    out = []
-    for gate, mmsi, track, cls, dwt in TRACKS:
-        for side, when in track:
-            lat, lon = SIDES[gate][side]
-            label = 1.0 if side == "+" else -1.0
-            out.append((ts(when), mmsi, lat, lon, label, cls, dwt, gate))
-    return out
+    return [(ts(when), mmsi, *PLACES[place], None, cls, dwt, gate)
+            for gate, mmsi, cls, dwt, track in TRACKS for place, when in track]
 
 
 @pytest.fixture(scope="module")
 def events(spark):
-    return X.gate_crossings(telemetry(spark, _rows()), gates(spark, [HORMUZ, MALACCA]),
+    return X.gate_crossings(telemetry(spark, _rows()), gates(spark, [AMBER, TEAL]),
                             class_commodities(spark), commodity_factors(spark)).cache()
 
 
 def test_daily_flux_matches_hand_worked_figures(events):
     got = {(r.gate, r.event_date.isoformat()): tuple(r)[2:] for r in flux.daily_flux(events).collect()}
     assert got == {
-        ("strait_of_hormuz", "2026-07-16"): (1, 0, 1, 300000, 1, 300000, 12690000),
-        ("strait_of_hormuz", "2026-07-17"): (5, 2, 3, 1440000, 3, 1020000, 45212000),
-        ("strait_of_hormuz", "2026-07-18"): (1, 1, 0, 310000, 0, None, None),
-        ("strait_of_malacca", "2026-07-17"): (4, 1, 3, 830000, 3, 740000, 32214000),
+        # laden inbound: 70000 t of LNG at 48.0 and 20000 t of products at 44.3 GJ/t
+        ("amber_channel", "2025-02-03"): (3, 2, 1, 140000, 2, 90000, 4246000),
+        ("amber_channel", "2025-02-04"): (1, 0, 1, 20000, 0, None, None),
+        ("teal_strait", "2025-02-04"): (1, 0, 1, 100000, 1, 100000, 4230000),
     }
 
 
-def test_midnight_crossing_counts_on_the_later_day(events):
-    day = [r for r in events.collect() if r.mmsi == 100000001]
-    assert len(day) == 1 and day[0].event_date == dt.date(2026, 7, 16)
+def test_crossing_over_midnight_counts_on_the_later_day(events):
+    days = sorted(r.event_date for r in events.collect() if r.mmsi == 33)
+    assert days == [dt.date(2025, 2, 3), dt.date(2025, 2, 4)]
 
 
 def test_one_day_order_and_network_total(spark, events):
-    ordered = flux.daily_flux_for_day(events, "2026-07-17").collect()
-    assert [r.gate for r in ordered] == ["strait_of_hormuz", "strait_of_malacca"]
-    meta = gate_midpoint_bearing(gates(spark, [HORMUZ, MALACCA]))
-    overlay = V.gate_flux_overlay(meta, flux.laden_energy_by_gate(events, "2026-07-17"))
-    total = V.network_total(V.active_gates(overlay)).first()
-    assert total.active_gates == 2
-    assert round(total.total_pj, 1) == 77.4
-    labels = {r.name: r for r in V.flux_labels(V.active_gates(overlay)).collect()}
-    assert labels["strait_of_hormuz"].pj_label == "45.2"
-    assert labels["strait_of_hormuz"].energy_label == "45,212,000"
-    assert labels["strait_of_hormuz"].name_label == "strait of hormuz"
-    assert labels["strait_of_malacca"].laden_label == "3 laden"
+    ordered = flux.daily_flux_for_day(events, "2025-02-04").collect()
+    assert [r.gate for r in ordered] == ["amber_channel", "teal_strait"]
+    meta = gate_midpoint_bearing(gates(spark, [AMBER, TEAL]))
+    active = V.active_gates(V.gate_flux_overlay(meta, flux.laden_energy_by_gate(events, "2025-02-04")))
+    total = V.network_total(active).first()
+    assert (total.active_gates, round(total.total_pj, 2)) == (1, 4.23)
+    label = V.flux_labels(active).first()
+    assert (label.name_label, label.pj_label) == ("teal strait", "4.2")
+    assert (label.energy_label, label.laden_label) == ("4,230,000", "1 laden")
 
 
 def test_gate_metadata_midpoints_and_bearings(spark):
-    meta = {r.name: r for r in gate_midpoint_bearing(gates(spark, [HORMUZ, MALACCA])).collect()}
-    h, m = meta["strait_of_hormuz"], meta["strait_of_malacca"]
-    assert (round(h.lat, 6), round(h.lon, 6)) == (26.575, 56.22)
-    assert (round(m.lat, 6), round(m.lon, 6)) == (2.5, 101.325)
-    assert h.outbound_bearing_deg == 43.0
-    assert m.outbound_bearing_deg == 38.7
+    meta = {r.name: r for r in gate_midpoint_bearing(gates(spark, [AMBER, TEAL])).collect()}
+    amber, teal = meta["amber_channel"], meta["teal_strait"]
+    assert (amber.lat, amber.lon, teal.lat, teal.lon) == (10.0, 20.5, 40.5, 5.0)
+    assert min(amber.outbound_bearing_deg, 360 - amber.outbound_bearing_deg) < 0.2
+    assert teal.outbound_bearing_deg == 270.0
 
 
 def test_energy_of_each_event(events):
     energy = {r.mmsi: r.energy_gj for r in events.collect()}
-    assert round(energy[100000003], 3) == 5094500.0
-    assert round(energy[200000003], 3) == 7680000.0
+    assert (round(energy[32], 3), round(energy[33], 3)) == (3360000.0, 886000.0)
