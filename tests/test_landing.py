@@ -59,6 +59,30 @@ def test_parse_and_reasons(spark):
     assert b.gate == "south" and b.reason is None
 
 
+def test_folder_of_files_gives_numbered_lines(spark, scratch):
+    """Made-up drops: odd names, empty lines, no final line feed, one file in many blocks."""
+    files = {
+        "landing/north/2026-03-01/a b+c%20é.csv": "x\r\n\ny\rz",
+        "landing/south/one.csv": "".join(f"line {k}\n" for k in range(5000)),
+        "two.csv": "\n\n",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        path = os.path.join(scratch, "drops", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        got = C.read_csv_folder(spark, os.path.join(scratch, "drops")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    want = [(name, k, line) for name, text in files.items()
+            for k, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_accepted_and_rejected_cover_all_data_lines(spark, odd_dir):
     lines = T.telemetry_csv_lines(spark, odd_dir)
     data_lines = lines.where(F.col("line_number") > 1).count()
