@@ -7,7 +7,7 @@ bounds every view here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateflow.functions import geometry as G
@@ -48,10 +48,10 @@ def network_total(active: DataFrame) -> DataFrame:
 def with_intensity(active: DataFrame, floor_pj: float = DEFAULT_FLOOR_PJ) -> DataFrame:
     """Add ``intensity`` (pj over the larger of the floor and the day's maximum) and its root.
 
-    The window has no partition key on purpose: its input is the active-gate table,
-    bounded by the registered gates.
+    The maximum is a one-row subquery, so ``active`` is read twice; store it first if it is
+    costly to compute.
     """
-    largest = F.max("pj").over(Window.partitionBy())
+    largest = active.select(F.max("pj")).scalar()
     scale = F.greatest(F.lit(float(floor_pj)), largest)
     intensity = F.try_divide(F.col("pj"), scale)
     return active.withColumn("intensity", intensity).withColumn(

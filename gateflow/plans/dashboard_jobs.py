@@ -15,7 +15,7 @@ from gateflow.plans.crossing_jobs import (
     build_event_dataset,
     events_on_day,
 )
-from gateflow.session import run_folder
+from gateflow.session import checkpoint_root, run_folder
 from gateflow.sources import event_dataset as ds
 from gateflow.sources import tables as T
 
@@ -70,6 +70,12 @@ def active_gates(spark: SparkSession, data_dir: str,
     return V.active_gates(_overlay(spark, data_dir, query_date))
 
 
+def _stored_active_gates(spark: SparkSession, data_dir: str, query_date) -> DataFrame:
+    """The day's active gates, computed once for jobs that read them twice."""
+    checkpoint_root(spark)
+    return active_gates(spark, data_dir, query_date).checkpoint()
+
+
 def network_total(spark: SparkSession, data_dir: str,
                   query_date: dt.date | str = DEFAULT_QUERY_DATE) -> DataFrame:
     return V.network_total(active_gates(spark, data_dir, query_date))
@@ -78,7 +84,7 @@ def network_total(spark: SparkSession, data_dir: str,
 def relative_intensity(spark: SparkSession, data_dir: str,
                        query_date: dt.date | str = DEFAULT_QUERY_DATE,
                        floor_pj: float = V.DEFAULT_FLOOR_PJ) -> DataFrame:
-    return V.relative_intensity(active_gates(spark, data_dir, query_date), floor_pj)
+    return V.relative_intensity(_stored_active_gates(spark, data_dir, query_date), floor_pj)
 
 
 def flow_arc_endpoints(spark: SparkSession, data_dir: str,
@@ -94,7 +100,7 @@ def flux_labels(spark: SparkSession, data_dir: str,
 def dashboard_gate_view(spark: SparkSession, data_dir: str,
                         query_date: dt.date | str = DEFAULT_QUERY_DATE,
                         floor_pj: float = V.DEFAULT_FLOOR_PJ) -> DataFrame:
-    return V.dashboard_gate_view(active_gates(spark, data_dir, query_date), floor_pj)
+    return V.dashboard_gate_view(_stored_active_gates(spark, data_dir, query_date), floor_pj)
 
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str,

@@ -9,7 +9,7 @@ hot id that receives rows in every batch does not re-sort its whole past each ti
 
 Every gate-day the recomputation touches is compared with the stored one by an
 order-independent fingerprint. Unchanged gate-days are not touched; changed ones are
-rewritten with dynamic partition overwrite; gate-days left without events are removed.
+rewritten with dynamic partition overwrite; those left without events keep an empty file.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gateflow import schemas
 from gateflow.operators import crossings as X
-from gateflow.session import hadoop_fs
 from gateflow.sources import event_dataset as ds
 
 HISTORY_SCHEMA = StructType(
@@ -90,10 +89,18 @@ def recompute_from(history: DataFrame, new: DataFrame, gates: DataFrame,
     return fresh, starts
 
 
-def replace_events(spark: SparkSession, root: str, fresh: DataFrame, starts: DataFrame) -> list:
-    """Swap the stored events of the recomputed ranges for ``fresh``; return touched gate-days.
+def clear_partition(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Leave a stored table's partition without rows; ``schema`` is that of the table."""
+    within = [field for field in schema if f"/{field.name}=" not in path]
+    spark.createDataFrame([], StructType(within)).write.mode("overwrite").parquet(path)
 
-    Returns a list of ``(gate, event_date, emptied)`` for every gate-day that changed.
+
+def propose_changes(spark: SparkSession, root: str, fresh: DataFrame,
+                    starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What changes if ``fresh`` takes the place of the stored events of the recomputed ranges.
+
+    Returns the events that the touched gate-days should hold, and the gate-days that differ
+    from the stored ones, with ``emptied`` for those left without events.
     """
     stored = ds.read_event_dataset(spark, root)
     in_range = F.col("_all") | (F.col("timestamp") >= F.col("_from"))
@@ -114,6 +121,12 @@ def replace_events(spark: SparkSession, root: str, fresh: DataFrame, starts: Dat
         & F.col("a0").eqNullSafe(F.col("h1")) & F.col("b0").eqNullSafe(F.col("h2"))
     changed = cmp.where(~same).select(
         "gate", "event_date", F.col("n").isNull().alias("emptied")).checkpoint(eager=True)
+    return proposed, changed
+
+
+def apply_changes(spark: SparkSession, root: str, proposed: DataFrame,
+                  changed: DataFrame) -> list:
+    """Rewrite the changed gate-days; returns ``(gate, event_date, emptied)`` of each."""
     changes = [(r["gate"], r["event_date"], r["emptied"]) for r in changed.collect()]
     if any(not emptied for _, _, emptied in changes):
         rewrite = match(proposed, changed.where(~F.col("emptied")), ds.PARTITION_COLUMNS,
@@ -123,9 +136,8 @@ def replace_events(spark: SparkSession, root: str, fresh: DataFrame, starts: Dat
          .partitionBy(*ds.PARTITION_COLUMNS).parquet(root))
     for gate, day, emptied in changes:
         if emptied:
-            fs, path = hadoop_fs(spark, f"{root}/gate={escape_partition_value(gate)}"
-                                        f"/event_date={day or NULL_PARTITION}")
-            fs.delete(path, True)
+            clear_partition(spark, f"{root}/gate={escape_partition_value(gate)}"
+                                   f"/event_date={day or NULL_PARTITION}", schemas.CROSSING_EVENTS)
     return changes
 
 
@@ -144,7 +156,7 @@ def apply_new_telemetry(spark: SparkSession, root: str, history_path: str, new_r
     if new.isEmpty():
         return {"rewritten": 0, "removed": 0}
     fresh, starts = recompute_from(history.unionByName(new), new, gates, lookup)
-    changes = replace_events(spark, root, fresh, starts)
+    changes = apply_changes(spark, root, *propose_changes(spark, root, fresh, starts))
     # The history grows only after the events are in place, so a failed update can
     # simply be run again.
     new.write.mode("append").parquet(history_path)

@@ -9,8 +9,8 @@ stored tables with ``foreachBatch``:
 * the crossing-event dataset, where only the recomputed range of each vessel that
   received reports is replaced (see :mod:`gateflow.sources.incremental`);
 * optionally the daily flux table, partitioned by event date, where every date whose
-  events changed is recomputed from the event dataset and dates left without events
-  are removed.
+  events changed is recomputed from the event dataset; dates left without events have
+  no rows.
 
 After the last batch the tables equal a batch run over all reports, however the stream
 was split, stopped or restarted from its checkpoint.
@@ -51,6 +51,7 @@ class CrossingTables:
         self.history = f"{folder}/history"
         self.events = f"{folder}/events"
         self.flux = f"{folder}/flux"
+        self.changed_dates = f"{folder}/changed-dates"
         self.checkpoint = f"{folder}/checkpoint"
 
     def prepare(self, spark: SparkSession, with_flux: bool) -> None:
@@ -60,21 +61,24 @@ class CrossingTables:
             _ensure_empty_table(spark, self.flux, FLUX_SCHEMA, ["event_date"])
 
 
-def _refresh_flux(spark: SparkSession, tables: CrossingTables, changes: list) -> None:
-    dates = sorted({day for _, day, _ in changes})
-    if not dates:
+def _refresh_flux(spark: SparkSession, tables: CrossingTables, dates: DataFrame) -> None:
+    """Recompute the flux of every event date in ``dates`` from the stored events."""
+    days = {r["event_date"] for r in dates.distinct().collect()}
+    if not days:
         return
-    events = ds.read_event_dataset(spark, tables.events).where(F.col("event_date").isin(dates))
+    chosen = F.col("event_date").isin([day for day in days if day])
+    if None in days:
+        chosen = F.col("event_date").isNull() | chosen
+    events = ds.read_event_dataset(spark, tables.events).where(chosen)
     fresh = flux_ops.daily_flux(events).checkpoint(eager=True)
     present = {r["event_date"] for r in fresh.select("event_date").distinct().collect()}
     if present:
         (fresh.select(*[f.name for f in FLUX_SCHEMA.fields])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(tables.flux))
-    for day in dates:
-        if day not in present:
-            fs, path = hadoop_fs(spark, f"{tables.flux}/event_date={day.isoformat()}")
-            fs.delete(path, True)
+    for day in days - present:
+        incremental.clear_partition(
+            spark, f"{tables.flux}/event_date={day or incremental.NULL_PARTITION}", FLUX_SCHEMA)
 
 
 def fold_batch(batch: DataFrame, batch_id: int, tables: CrossingTables, gates: DataFrame,
@@ -87,9 +91,15 @@ def fold_batch(batch: DataFrame, batch_id: int, tables: CrossingTables, gates: D
     history = spark.read.schema(HISTORY_SCHEMA).parquet(tables.history) \
         .where(F.col("_batch") != batch_id).select(*schemas.TELEMETRY_COLUMNS)
     fresh, starts = incremental.recompute_from(history.unionByName(rows), rows, gates, lookup)
-    changes = incremental.replace_events(spark, tables.events, fresh, starts)
+    proposed, changed = incremental.propose_changes(spark, tables.events, fresh, starts)
+    dates = f"{tables.changed_dates}/{batch_id}"
     if with_flux:
-        _refresh_flux(spark, tables, changes)
+        # Written before any event changes: when a failed batch is replayed, its events may
+        # be in place already, and only this record tells which dates need new flux.
+        changed.select("event_date").write.mode("append").parquet(dates)
+    incremental.apply_changes(spark, tables.events, proposed, changed)
+    if with_flux:
+        _refresh_flux(spark, tables, spark.read.schema("event_date date").parquet(dates))
     (rows.withColumn("_batch", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_batch").parquet(tables.history))

@@ -6,6 +6,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from gateflow.operators import decode as D
@@ -100,6 +101,39 @@ def test_streaming_flux_equals_batch_across_restart(spark, odd_dir, scratch):
     assert normalized(got) == normalized(want)
 
 
+@pytest.mark.parametrize("refreshed", [False, True])
+def test_flux_is_right_after_a_failure_inside_a_batch(spark, odd_dir, scratch, monkeypatch,
+                                                      refreshed):
+    """A batch that stops before or after the flux refresh is folded again as a whole."""
+    from gateflow.operators import crossings as X
+    from gateflow.operators import energy as E
+    from gateflow.operators import flux as flux_ops
+    from gateflow.sources import tables as T
+    from gateflow.streaming import crossings_stream as CS
+
+    telemetry, gates = T.telemetry(spark, odd_dir), T.gates(spark, odd_dir)
+    classes, factors = T.class_commodities(spark, odd_dir), T.commodity_factors(spark, odd_dir)
+    lookup = E.energy_lookup(classes, factors)
+    tables = CS.CrossingTables(os.path.join(scratch, "tables"))
+    tables.prepare(spark, with_flux=True)
+    half = F.pmod(F.xxhash64("observed_at"), F.lit(2))
+    refresh = CS._refresh_flux
+
+    def stop(*args):
+        if refreshed:
+            refresh(*args)
+        raise RuntimeError("stopped inside the batch")
+
+    CS.fold_batch(telemetry.where(half == 0), 0, tables, gates, lookup, True)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(CS, "_refresh_flux", stop)
+        CS.fold_batch(telemetry.where(half == 1), 1, tables, gates, lookup, True)
+    CS.fold_batch(telemetry.where(half == 1), 1, tables, gates, lookup, True)
+
+    want = flux_ops.daily_flux(X.gate_crossings(telemetry, gates, classes, factors))
+    assert normalized(CS.read_flux(spark, tables).collect()) == normalized(want.collect())
+
+
 def test_live_crossings_equal_batch(spark, odd_dir, scratch):
     from gateflow.operators import crossings as X
     from gateflow.operators import energy as E
