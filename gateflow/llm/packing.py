@@ -25,23 +25,43 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Encoded words that each Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 20
 #: Windows balanced against each other; bounds the tokens a worker holds.
 GROUP_WINDOWS = 256
 
 #: White space to Python's ``split``, but ordinary characters to the tokenizers library.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
+#: Anything but Latin, Cyrillic, dashes, quotes and Han. Those characters have no marks to
+#: combine with, and their lower case doesn't depend on their neighbours.
+_ODD_CHARACTER = re.compile(
+    "[^\x00-\u012f\u0131-\u02ff\u0400-\u0481\u048a-\u052f\u2010-\u2027\u4e00-\u9fa5]")
+#: Runs of letters and digits, runs of other characters, and whole ends of words from the
+#: run before an apostrophe on, which may begin a contraction.
+_parts = re.compile(r"[^\W_]++(?!')|(?:[^\w\s']|_)++(?!')|\S+").findall
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and never merges across it."""
+    """Encodes texts with a tokenizer that drops white space and case.
+
+    It must merge neither across white space nor between letters or digits and other
+    characters, but for contractions. Then words are encoded once without the
+    punctuation around them and joined from memory.
+    """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [token.content for token in
+                        self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
+    def words(self, text: str) -> list[str]:
+        """The parts of a text that are encoded on their own."""
+        if _ODD_CHARACTER.search(text) or any(special in text for special in self.special):
+            return text.split()
+        return _parts(text.lower())
+
     def learn(self, words: list[str]) -> None:
         """Encode unseen words in one go and remember the ids of each."""
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
@@ -61,7 +81,7 @@ class WordEncoder:
             return np.array(ids, "<u4").tobytes()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        words = text.split()
+        words = self.words(text)
         if unseen := list(set(words).difference(self.known)):
             self.learn(unseen)
         return b"".join(map(self.known.__getitem__, words))
@@ -168,7 +188,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096,
     Every partition packs its own documents as they stream by, so nothing is shuffled and
     a lost task is repeated with the same result. Sequence ids carry the partition number.
     ``tokenizer_path`` is read where the query is built and must be the JSON file of a
-    tokenizer that drops white space. Other columns are not read. Repeated rows are
+    tokenizer as ``WordEncoder`` describes. Other columns are not read. Repeated rows are
     packed once per row.
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")

@@ -79,6 +79,19 @@ def test_packing_places_every_token_once(spark, odd_texts, vocabularies):
         assert end <= 64 and end & (end - 1) == 0
 
 
+def test_words_encoded_apart_match_the_whole_text(vocabularies):
+    path = f"{vocabularies}/word_bpe_49k.json"
+    encoder = packing.WordEncoder(open(path, encoding="utf-8").read())
+    tokenizer = Tokenizer.from_file(path)
+    chosen = random.Random(3)
+    parts = [*"abS'TtLre  ..,_-12½ÉñŉßЙ–’中İΣσς\u0301\n\x85\xa0\x1f\x00", "'s", "'LL", "don't",
+             "<|endoftext|>", "<|startoftext|>"]
+    for _ in range(5000):
+        text = "".join(chosen.choices(parts, k=chosen.randint(0, 12)))
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder(text), "<u4").tolist() == expected, text
+
+
 def test_balance_gives_near_equal_windows():
     sizes = [random.Random(k).randint(1, 900) for k in range(400)]
     held = packing.balance(sizes, 20)
