@@ -17,17 +17,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gateflow.llm.working import remembered
+
 #: Length of the hypervectors.
 DIMENSIONS = 512
 #: Letter classes: a to z have their own, others share the rest; 0 is any other character.
 CLASSES = 64
 #: Characters whose trigrams are counted together; bounds a worker's memory.
-BLOCK_CHARACTERS = 1 << 20
+BLOCK_CHARACTERS = 1 << 18
 #: Written for texts without a letter.
 UNDETERMINED = "und"
 
 
-@cache
 def letter_classes() -> np.ndarray:
     """The class of every code point, upper case as lower case."""
     classes = np.zeros(0x110000, np.int32)
@@ -57,7 +58,7 @@ def trigram_vectors(trigrams: np.ndarray) -> np.ndarray:
 def profiles(texts: list[str]) -> np.ndarray:
     """The bundled trigram vectors of each text; zeros where it has no letter."""
     joined = "  " + "  ".join(texts) + "  "
-    codes = letter_classes()[np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4")]
+    codes = remembered(letter_classes)[np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4")]
     trigrams = (codes[:-2] * CLASSES + codes[1:-1]) * CLASSES + codes[2:]
     lengths = np.array([len(text) + 2 for text in texts])
     owner = np.repeat(np.arange(len(texts)), lengths)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gateflow.llm.bloom import split_by_key
 from gateflow.llm.components import components
 from gateflow.llm.exact_dedup import text_hash
-from gateflow.llm.working import stored
+from gateflow.llm.working import remembered, stored
 
 #: Words in a shingle, and the least share of common shingles of near duplicates.
 SHINGLE_WORDS = 5
@@ -42,15 +42,12 @@ class WordHashes(dict):
     """64-bit hashes of the words a worker has met."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1 << 19:
+        if len(self) > 1 << 18:
             self.clear()
         self[word] = found = xxhash.xxh64_intdigest(word)
         return found
 
 
-word_hashes = WordHashes()
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> _SHIFT)) * _STEP
     return values ^ (values >> _SHIFT)
@@ -59,7 +56,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def shingles(text: str | None) -> np.ndarray:
     """Hashes of the labelled shingles in text order; a shorter text is one shingle."""
     words = (text or "").lower().split()
-    hashes = np.fromiter(map(word_hashes.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(remembered(WordHashes).__getitem__, words), np.uint64, len(words))
     size = min(SHINGLE_WORDS, len(words))
     if not size:
         return hashes

@@ -13,7 +13,6 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterable, Iterator
-from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gateflow.llm.working import remembered
+
 #: Encoded words that each Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 #: Windows balanced against each other; bounds the tokens a worker holds.
 GROUP_WINDOWS = 256
 
@@ -87,12 +88,6 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
-@cache
-def encoder_for(tokenizer_json: str) -> WordEncoder:
-    """One encoder per worker process, so that later tasks know the words of earlier ones."""
-    return WordEncoder(tokenizer_json)
-
-
 def balance(sizes: list[int], windows: int) -> list[list[int]]:
     """Deal the sizes to ``windows`` near-equal windows; gives the indexes in each window.
 
@@ -196,7 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096,
     kind = docs.schema[id_col].dataType.simpleString()
 
     def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = encoder_for(tokenizer_json)
+        encoder = remembered(WordEncoder, tokenizer_json)
         sequence = TaskContext.get().partitionId() << 40
         ids: dict[int, tuple[object, bytes]] = {}
         rest: list[Piece] = []

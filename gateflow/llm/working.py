@@ -1,11 +1,27 @@
-"""Working tables: intermediate results that several steps read."""
+"""Working tables that several steps read, and what Python workers remember."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache
+from typing import TypeVar
+
 from pyspark.sql import DataFrame
 
 from gateflow.session import run_folder
 
+T = TypeVar("T")
+
+
+@lru_cache(maxsize=1)
+def remembered(make: Callable[..., T], *arguments: str) -> T:
+    """What ``make`` gives, kept by a Python worker from task to task.
+
+    Workers outlive a step of a pipeline. Each keeps one such object, so the memory of one
+    step is free for the next.
+    """
+    return make(*arguments)
+
 
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write a table once to the cluster's shared working folder and read it back.
