@@ -5,10 +5,15 @@ time. A sketch takes the few shingles that a random order puts first and keeps t
 order of the text; texts of small edit distance agree on some of their sketches. Texts
 that share a sketch are candidates, and an alignment of their shingles within a band
 decides. Groups are the connected components of confirmed links.
+
+Texts that share a sketch make a bucket. Each text is compared with the best connected one
+of its bucket, the likely original, which finds most links. Then all pairs that share a
+bucket but no group yet are compared, too.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -30,8 +35,10 @@ SIMILARITY = 0.8
 #: pair in a million shares no sketch.
 SKETCHES = 20
 SKETCH_SHINGLES = 3
-#: How often buckets are searched for links between different classes.
-TURNS = 3
+#: Shingles of the texts that a block compares with each other, on either side.
+BLOCK_SHINGLES = 1 << 17
+#: Counters in a text's profile.
+PROFILE = 256
 
 _SEEDS = np.random.default_rng(7_919).integers(1, 2**63, SKETCHES, np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -135,29 +142,103 @@ def text_similarity(left: Column | str, right: Column | str) -> Column:
     return F.pandas_udf(compare_batches, "double")(left, right)
 
 
-def candidate_links(buckets: DataFrame, turn: int) -> DataFrame:
-    """Links (``a``, ``b``) from each class in a bucket to one member of the bucket.
+def profiles(found: list[np.ndarray]) -> np.ndarray:
+    """How many shingles of each text fall to each counter.
+
+    Two profiles differ by no more than the shingles that only one of the texts has.
+    """
+    return np.array([np.bincount((one % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
+                     for one in found], np.int32)
+
+
+def link_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Confirmed links of a block's asking texts to its texts of other classes.
 
-    Members are chosen by a hash that differs in every turn. After the first turn buckets
-    are parted by text length, which near duplicates share and texts with a common passage
-    mostly don't; the bounds move from turn to turn. A bucket whose members already share
-    a class gives no link, so links stay fewer than bucket entries.
+    Texts that a link has joined are of one class from then on.
+    """
+    rows = rows.sort_values("asks", ascending=False, kind="stable")
+    ids, labels = rows["id"].to_numpy(), rows["label"].to_numpy().copy()
+    found = [shingles(text) for text in rows["text"]]
+    sizes, counts = np.array([len(one) for one in found]), profiles(found)
+    links = []
+    for k in range(int(rows["asks"].sum())):
+        others = k + 1 + np.flatnonzero(labels[k + 1:] != labels[k])
+        apart = np.abs(counts[others] - counts[k]).sum(axis=1)
+        most = (1 - SIMILARITY) / (1 + SIMILARITY) * (sizes[others] + sizes[k])
+        for other in others[apart <= most + 1e-6].tolist():
+            if labels[other] != labels[k] and (
+                    alignment_similarity(found[k], found[other]) >= SIMILARITY):
+                links.append((max(ids[k], ids[other]), min(ids[k], ids[other])))
+                labels[labels == labels[other]] = labels[k]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def by_length(buckets: DataFrame) -> DataFrame:
+    """The buckets parted by text length; near duplicates still share one.
+
+    Lengths of near duplicates differ by less than a step, and each text is in the parts of
+    two steps.
+    """
+    step = F.floor(F.log("size") / (-1.01 * math.log(SIMILARITY)))
+    parts = buckets.withColumn("step", F.explode(F.array(step, step + 1)))
+    return parts.select(F.xxhash64("bucket", "step").alias("bucket"), "id", "size")
+
+
+def neighbours(buckets: DataFrame) -> DataFrame:
+    """For each hub (``hub``) the other texts of its buckets (``id``, ``size``).
+
+    The hub of a bucket is the text that has most company in all buckets: the original of
+    many copies shares more sketches with them than they do with each other. Two texts of a
+    bucket are both neighbours of its hub, or one is the hub.
+    """
+    counted = stored(buckets.groupBy("bucket").agg(F.count("*").alias("count"))
+                     .where("count > 1"), "bucket-counts")
+    shared = stored(buckets.join(counted, "bucket"), "parted-buckets")
+    company = shared.groupBy("id").agg(F.sum("count").alias("company"))
+    hubs = stored(shared.join(company, "id").groupBy("bucket").agg(
+        F.min(F.struct(-F.col("company"), "id")).alias("hub")), "hubs")
+    return (shared.join(hubs, "bucket").where(F.col("id") != F.col("hub.id"))
+            .select(F.col("hub.id").alias("hub"), "id", "size").distinct())
+
+
+def remaining_links(near: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed links between neighbours of one hub that are of different classes.
+
+    ``near`` has columns ``hub``, ``id``, ``size`` and ``label``, the class. All texts
+    outside a hub's largest class ask all its other neighbours. Both sides are dealt to
+    blocks of bounded size, so that a large group is spread over many tasks, and only
+    confirmed links leave a task.
     """
-    if turn:
-        length = F.floor(25 * F.log("size") + F.lit(turn / TURNS))
-        buckets = buckets.withColumn("bucket", F.xxhash64("bucket", length))
-    member = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "size", "label")
-    classes = buckets.groupBy("bucket", "label").agg(F.min(member).alias("one"))
-    centres = stored(
-        classes.groupBy("bucket").agg(F.min("one").alias("centre"), F.count("*").alias("n"))
-        .where("n > 1").drop("n"), "bucket-centres")
-    shorter = F.least("one.size", "centre.size")
-    longer = F.greatest("one.size", "centre.size")
+    classes = near.groupBy("hub", "label").agg(F.sum("size").alias("size"))
+    mixed_hubs = stored(
+        classes.groupBy("hub").agg(
+            F.sum("size").alias("total"), F.max(F.struct("size", "label")).alias("main"),
+            F.count("*").alias("classes"))
+        .where("classes > 1").select(
+            "hub", F.col("main.label").alias("main"),
+            F.ceil(F.col("total") / BLOCK_SHINGLES).alias("cells"),
+            F.ceil((F.col("total") - F.col("main.size")) / BLOCK_SHINGLES).alias("ask_cells")),
+        "mixed-hubs")
+    members = stored(
+        near.join(mixed_hubs, "hub").select(
+            "hub", "id", "label", "cells", "ask_cells",
+            (F.col("label") != F.col("main")).alias("asks"),
+            F.pmod(F.xxhash64("id"), "cells").alias("cell"),
+            F.pmod(F.xxhash64("id", F.lit("asks")), "ask_cells").alias("ask_cell")),
+        "mixed-neighbours")
+    named, _ = split_by_key(texts, members.select("id"), "id")
+    read = members.join(named, "id")
+    asking = read.where("asks").withColumn(
+        "cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+    asked = (
+        read.withColumn("asker", F.explode(F.sequence(F.lit(0), F.col("ask_cells") - 1)))
+        .where("not asks or asker != ask_cell")
+        .withColumns({"ask_cell": F.col("asker"), "asks": F.lit(False)}))
+    columns = ["hub", "cell", "ask_cell", "id", "label", "asks", "text"]
     return (
-        classes.join(centres, "bucket").where(F.col("one.label") != F.col("centre.label"))
-        .where(shorter >= SIMILARITY * longer)
-        .select(F.greatest("one.id", "centre.id").alias("a"),
-                F.least("one.id", "centre.id").alias("b")).distinct()
+        asking.select(columns).union(asked.select(columns))
+        .groupBy("hub", "cell", "ask_cell").applyInPandas(link_block, "a long, b long")
+        .distinct()
     )
 
 
@@ -187,9 +268,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
     are compared whole. Ids must be integers; rows with a null id are left out, and other
     columns are not read.
 
-    Each of ``TURNS`` turns compares, in every bucket, one member of each class with one
-    member of the bucket. So the work grows with the number of texts, not of pairs, whatever
-    the size of a group.
+    Every pair of texts that shares a sketch is compared unless other links join it already.
+    A group around an original takes work in proportion to its texts; only different texts
+    that share a sketch without being near duplicates are compared pair by pair.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
         "id is not null")
@@ -201,18 +282,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id",
         F.min("found.sketches").alias("sketches")), "different-texts")
     entries = different.select("id", "size", F.posexplode("sketches").alias("turn", "sketch"))
     entries = entries.select("id", "size", F.xxhash64("turn", "sketch").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    shared = stored(entries.join(stored(shared, "shared-buckets"), "bucket"), "buckets")
-    confirmed_links = labels = None
-    for turn in range(TURNS):
-        buckets = shared.withColumn("label", F.col("id"))
-        if labels is not None:
-            buckets = shared.join(labels, "id", "left").withColumn(
-                "label", F.coalesce("label", "id"))
-        candidates = stored(candidate_links(buckets, turn), "candidates")
-        found = stored(confirmed(candidates, texts), "confirmed")
-        confirmed_links = found if confirmed_links is None else confirmed_links.union(found)
-        labels = components(confirmed_links)
+    shared = stored(entries.groupBy("bucket").count().where("count > 1").select("bucket"),
+                    "shared-buckets")
+    near = stored(neighbours(stored(by_length(entries.join(shared, "bucket")), "buckets")),
+                  "neighbours")
+    to_hubs = stored(confirmed(near.select(F.greatest("hub", "id").alias("a"),
+                                           F.least("hub", "id").alias("b")).distinct(), texts),
+                     "confirmed")
+    classes = near.join(components(to_hubs), "id", "left").withColumn(
+        "label", F.coalesce("label", "id"))
+    others = stored(remaining_links(stored(classes, "labelled"), texts), "confirmed")
+    confirmed_links = to_hubs.union(others)
+    labels = components(confirmed_links)
     degrees = confirmed_links.select(F.explode(F.array("a", "b")).alias("id")).groupBy(
         "id").agg(F.count("*").alias("links"))
     classes = stored(

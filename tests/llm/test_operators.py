@@ -174,6 +174,42 @@ def test_near_duplicates_are_grouped(spark, odd_texts):
     assert left.columns == ["doc_id", "text"] and 21 not in {r.doc_id for r in left.collect()}
 
 
+def replaced(text: str, places: list[int], seed: int) -> str:
+    """The text with new words at some places."""
+    found = text.split()
+    for place, word in zip(places, words(seed, len(places)).split()):
+        found[place] = word
+    return " ".join(found)
+
+
+def test_copies_of_one_original_are_one_group(spark):
+    # each copy is 0.81 similar to the original, but most are only 0.66 similar to each other
+    original = words(1, 100)
+    rows = [(500, original)]
+    for k in range(1000):
+        first = random.Random(k).randint(4, 85)
+        places = [first, random.Random(-k).randint(first + 5, 95)]
+        rows.append((1000 + k, replaced(original, places, 10 + k)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs).collect()
+    assert len(found) == 1001 and {r.class_id for r in found} == {500}
+
+
+def test_neighbours_of_a_hub_are_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 300)
+    rows = []
+    for family in range(6):
+        parent = replaced(words(1, 100), [10, 40, 70], 100 + family)
+        rows += [(10 * family + k, replaced(parent, [15 + 10 * k], 200 + 10 * family + k))
+                 for k in range(6)]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    near = texts.select(F.lit(99).cast("long").alias("hub"), "id", F.lit(96).alias("size"),
+                        F.col("id").alias("label"))
+    links = near_dedup.remaining_links(near, texts)
+    found = {r.id: r.label for r in components.components(links).collect()}
+    assert found == {k: k // 10 * 10 for k, _ in rows if k % 10}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(10, 30)] + [(100, k) for k in range(101, 120)]
     found = components.components(spark.createDataFrame(links, "a long, b long")).collect()
