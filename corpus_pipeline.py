@@ -5,7 +5,7 @@ The stages run in this order; each one works on what its predecessor kept:
 1. language: every document gets its predicted language; those without a letter go
 2. copies: of equal texts, one document stays
 3. near copies: of texts that share four fifths of their five-word shingles, one stays
-4. secrets: credentials that only one source has are replaced in the text
+4. secrets: credentials that few sources have are replaced in the text
 5. packing: the rest is tokenised and cut into sequences of 4096 tokens
 """
 

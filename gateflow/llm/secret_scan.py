@@ -1,9 +1,9 @@
 """Find secrets in texts and tell live-looking ones from widely copied examples.
 
 Patterns give candidate spans. The hashes of their values are then counted over the whole
-corpus by distinct documents and owners: a value that many owners have is an example from
-some manual, one that a single owner has looks like a live credential. Everything is SQL
-functions; only texts with a candidate take part in any shuffle.
+corpus by distinct documents and owners: a value that many owners have in texts of their own
+is an example from some manual, one that few have looks like a live credential. Everything is
+SQL functions; only texts with a candidate take part in any shuffle.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ KINDS = (
               r"[A-Za-z0-9_-]{24,}", 0, 24),
 )
 ALWAYS = ("assign", "access", "hex")
-#: A value that more owners than this have counts as an example.
-LIVE_OWNERS = 1
+#: A value that more owners than this have counts as an example. Two or three may share a
+#: live credential.
+LIVE_OWNERS = 3
 
 _SPAN = "struct<start:int,kind:int,end:int,value:bigint>"
 
@@ -60,7 +61,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Each has ``kind``, ``start``, ``end`` (code points, end exclusive), ``documents`` and
     ``owners`` (how many have its value) and ``live`` (no more than ``LIVE_OWNERS`` have
-    it). Null and empty texts have none. A null owner counts as one owner. Repeated rows
+    it). Equal texts count for one owner only, as a copied text says nothing new about its
+    values. Null and empty texts have none. A null owner counts as one owner. Repeated rows
     are reported row by row.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -68,14 +70,16 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     scanned = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                     F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
-                    candidates.alias("spans")), "secret-candidates")
-    found = scanned.where(F.size("spans") > 0).select("row", "id", "owner",
+                    F.xxhash64(text).alias("content"), candidates.alias("spans")),
+        "secret-candidates")
+    found = scanned.where(F.size("spans") > 0).select("row", "id", "owner", "content",
                                                       F.inline("spans"))
-    usage = stored(
-        found.groupBy("value", "owner", "id").agg(F.lit(1).alias("one"))
-        .groupBy("value", "owner").agg(F.count("*").alias("documents"))
-        .groupBy("value").agg(F.sum("documents").alias("documents"),
-                              F.count("*").alias("owners")), "secret-usage")
+    documents = found.select("value", "owner", "id").distinct().groupBy("value").agg(
+        F.count("*").alias("documents"))
+    owners = (
+        found.groupBy("value", "content").agg(F.min(F.xxhash64("owner")).alias("owner"))
+        .select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners")))
+    usage = stored(documents.join(owners, "value"), "secret-usage")
     names = F.array(*(F.lit(name) for name, *_ in KINDS))
     live = F.col("owners") <= LIVE_OWNERS
     judged = (

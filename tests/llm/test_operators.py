@@ -120,7 +120,7 @@ def test_secrets_match_plain_search_and_split_by_owner(spark):
     # made-up credentials for the test
     example, live = "AKIA" + "EXAMPLE0" * 3, "AKIA" + "Q7R2M9X4" * 3
     texts = [f"é key {example}", f"{example}; token: abc password=token: abcdefg", None, "",
-             f"api_key = '{live}' and {'0a' * 15}"]
+             f"api_key = '{live}' and {'0a' * 15}", *(f"manual {k}: {example}" for k in range(3))]
     docs = spark.createDataFrame([(k, t, f"owner{k}") for k, t in enumerate(texts)],
                                  "doc_id long, text string, source string")
     found = {r.doc_id: r.secrets for r in secret_scan.find_secrets(docs).collect()}
@@ -135,6 +135,18 @@ def test_secrets_match_plain_search_and_split_by_owner(spark):
     assert clean[0] == texts[0] and clean[2] is None and clean[4] == "[secret]' and [secret]"
 
 
+def test_secrets_of_copied_texts_and_of_two_owners_are_live(spark):
+    # made-up credentials for the test
+    copied, shared = "0a1b2c3d" * 5, "AKIA" + "Z8K3W5T1" * 3
+    texts = [*[f"commit {copied}"] * 6, f"first {shared}", f"second {shared}"]
+    docs = spark.createDataFrame([(k, t, f"owner{k}") for k, t in enumerate(texts)],
+                                 "doc_id long, text string, source string")
+    found = {r.doc_id: r.secrets for r in secret_scan.find_secrets(docs).collect()}
+    assert all(found[k] and all(s.live for s in found[k]) for k in range(8))
+    assert {(s.documents, s.owners) for s in found[0]} == {(6, 1)}
+    assert {(s.documents, s.owners) for s in found[6]} == {(2, 2)}
+
+
 def test_urls_by_rule_then_list(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "a.net", "/en/")]
     urls = [None, "no scheme", "http://X.A.net/en/1", "http://a.net/fr", "http://net",
