@@ -1,15 +1,15 @@
 """Remove passages that an earlier document already has, byte by byte.
 
-The suffixes of all texts are sorted by most-significant digit first, and only as deep as
-the length that counts as a repeat, so equal groups are exactly the repeated windows:
-
-1. The first digit of a window is its anchor, the least of its 16-byte strings by hash.
-   Neighbouring windows mostly share one, so runs of them travel as one segment. Segments
-   are dealt to buckets by anchor.
-2. The next digit is the whole segment. Equal segments repeat all their windows, and an
-   anchor with a single segment is done.
-3. Only where different segments share an anchor is the last digit needed: their text is
-   fetched and the windows themselves are compared.
+Windows of the length that counts as a repeat are grouped by hashes, coarse ones first, so
+equal groups are exactly the repeated windows:
+
+1. The anchor of a window is the least of its 16-byte strings by hash. Neighbouring windows
+   mostly share one, so runs of them travel as one segment. Segments are dealt to buckets
+   by anchor.
+2. Segments of one anchor are compared whole. Equal segments repeat all their windows, and
+   an anchor with a single segment is done.
+3. Only where different segments share an anchor is their text fetched and are the windows
+   themselves compared.
 """
 
 from __future__ import annotations
