@@ -9,7 +9,7 @@ equal groups are exactly the repeated windows:
 2. Segments of one anchor are compared whole. Equal segments repeat all their windows, and
    an anchor with a single segment is done.
 3. Only where different segments share an anchor is their text fetched and are the windows
-   themselves compared.
+   themselves compared. Where those are too many for a task, each travels on its own.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from gateflow.llm.working import stored
 #: Bytes of text that fill a bucket, and that a task sorts into buckets at a time.
 BUCKET_BYTES = 8 << 20
 SLICE_BYTES = 8 << 20
+#: Most windows that a single task compares.
+TASK_WINDOWS = 8 << 20
 _ANCHOR = 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -207,6 +209,39 @@ def match_windows(window: int):
     return match
 
 
+def hash_windows(window: int):
+    """One row for each window of the open segments."""
+    def each(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in slices(batches):
+            for doc, data, starts, sizes, _ in rows:
+                hashes = string_hashes(data, window)
+                places = np.concatenate([np.arange(start, start + size) for start, size
+                                         in zip(starts.tolist(), sizes.tolist())])
+                places = places[places < len(hashes)]
+                yield pd.DataFrame({"hash": hashes[places].view(np.int64), "doc": doc,
+                                    "start": places})
+    return each
+
+
+def segments_by_text(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("doc").agg(
+        *(F.collect_list(name).alias(name) for name in ("start", "size", "bucket")))
+
+
+def match_many_windows(texts: DataFrame, matches: DataFrame, window: int) -> DataFrame:
+    """Repeated windows of open segments, however many share a bucket.
+
+    The smallest document of each window is found by an aggregate that combines before the
+    shuffle.
+    """
+    found = stored(texts.join(segments_by_text(matches), "doc").mapInPandas(
+        hash_windows(window), "hash long, doc long, start int"), "many-windows")
+    first = stored(found.groupBy("hash").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "first-documents")
+    return found.join(first, "hash").where("doc > first").select(
+        "doc", "start", F.lit(1).alias("size"), F.lit(-1).alias("bucket"))
+
+
 def cut_batches(window: int):
     """Merge each text's repeated windows to spans and cut them out."""
     def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
@@ -243,8 +278,12 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
     matches = stored(
         long.mapInPandas(deal_segments(window, buckets), SEGMENTS)
         .groupBy("bucket").applyInPandas(match_segments, MATCHES), "segment-matches")
-    open_segments = matches.where("bucket >= 0").groupBy("doc").agg(
-        *(F.collect_list(name).alias(name) for name in ("start", "size", "bucket")))
+    still_open = matches.where("bucket >= 0")
+    large = F.broadcast(stored(
+        still_open.groupBy("bucket").agg(F.sum("size").alias("windows"))
+        .where(F.col("windows") > TASK_WINDOWS).select("bucket"), "large-buckets"))
+    open_segments = segments_by_text(still_open.join(large, "bucket", "left_anti"))
+    many = match_many_windows(long, still_open.join(large, "bucket", "left_semi"), window)
     windows = (
         long.join(open_segments, "doc")
         .mapInPandas(fetch_segments(window),
@@ -252,7 +291,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
         .groupBy("bucket").applyInPandas(match_windows(window), MATCHES)
     )
     repeats = stored(
-        matches.where("bucket < 0").union(windows).groupBy("doc").agg(
+        matches.where("bucket < 0").union(windows).union(many).groupBy("doc").agg(
             F.collect_list("start").alias("start"), F.collect_list("size").alias("size")),
         "repeated-windows")
     suspects, others = split_by_key(texts, repeats.select("doc"), "doc")

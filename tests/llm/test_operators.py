@@ -229,7 +229,9 @@ def test_components_of_a_chain_and_a_star(spark):
         dict.fromkeys(range(11, 31), 10) | dict.fromkeys(range(101, 120), 100))
 
 
-def test_repeated_bytes_match_brute_force(spark, odd_texts):
+@pytest.mark.parametrize("task_windows", [repeated_text.TASK_WINDOWS, 0])
+def test_repeated_bytes_match_brute_force(spark, odd_texts, monkeypatch, task_windows):
+    monkeypatch.setattr(repeated_text, "TASK_WINDOWS", task_windows)
     passage = words(9, 30)
     rows = [(30, words(4, 40) + passage), (31, passage[5:] + words(5, 9)), (32, "-" * 200),
             (33, "x" + "-" * 120 + passage[:70]), (34, passage)]
