@@ -22,6 +22,7 @@ from gateflow.llm import (
     repeated_text,
     secret_scan,
     token_counts,
+    toxicity,
     vector_search,
 )
 from gateflow.llm.shipping import ship_package
@@ -136,3 +137,21 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ids.
+
+    Documents whose id is divisible by 5 (CRC-32 of its text) are held out of training, so
+    that accuracy can be measured on them.
+    """
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
+    examples = toxicity.learn_examples(docs.where(~held_out).join(labels, "doc_id"))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"),
+        toxicity.score_toxicity("text", examples).alias("found"),
+    ).select("doc_id", "held_out", F.col("found.score").alias("score"),
+             (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+             F.col("found.evidence").alias("evidence"))
