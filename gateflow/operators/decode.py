@@ -102,13 +102,11 @@ def _present(name: str) -> Column:
     return F.col(name).isNotNull() & ~F.is_variant_null(F.col(name))
 
 
-def decode_fields(messages: DataFrame) -> DataFrame:
-    """All messages with decoded fields and their audit outcome before the box test.
-
-    Adds ``mmsi``, ``latitude``, ``longitude``, ``sog``, ``cog``, ``observed_at`` and
-    ``_stage``: the first failing rule among those that do not depend on the box, or
-    null when the message yields a position.
-    """
+def with_payload(messages: DataFrame) -> DataFrame:
+    """Messages with ``mmsi`` from the topic and the parsed payload ``_v`` (type ``_v_t``)."""
+    # of repeated keys in a payload the last one counts; Spark reads this setting when the
+    # query runs, and rejects such payloads without it
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores text after a value. Inside a list and inside an object such text
     # is an error, whichever bracket it may hold itself.
     listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
@@ -116,7 +114,42 @@ def decode_fields(messages: DataFrame) -> DataFrame:
     d = _typed(messages.select("topic", "payload", "received_at"), "_v",
                F.when(listed.isNotNull(), F.variant_get(nested, "$.v", "variant")))
     segment = F.get(F.split(F.col("topic"), "/"), 1)
-    d = d.withColumn("mmsi", F.when(segment.rlike(ID_PATTERN), segment.try_cast("long")))
+    return d.withColumn("mmsi", F.when(segment.rlike(ID_PATTERN), segment.try_cast("long")))
+
+
+def is_object() -> Column:
+    """Whether the parsed payload is a JSON object."""
+    return F.coalesce(F.col("_v_t").startswith("OBJECT"), F.lit(False))
+
+
+def with_event_time(d: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``name``: the instant of the variant ``value``, rounded down to the second.
+
+    Numbers are seconds, or milliseconds above ``MILLISECONDS_ABOVE``; anything else gives
+    the receipt time, and a number outside years 1 to 9999 null.
+    """
+    d = _typed(d, "_t", value)
+    d = d.withColumn("_t_num", _number_of("_t"))
+    secs = F.when(F.col("_t_num") > F.lit(MILLISECONDS_ABOVE), F.col("_t_num") / 1000.0) \
+        .otherwise(F.col("_t_num"))
+    d = d.withColumn("_secs", secs)
+    in_range = (F.col("_secs") >= F.lit(float(MIN_EPOCH_SECONDS))) \
+        & (F.col("_secs") < F.lit(float(MAX_EPOCH_SECONDS + 1)))
+    return d.withColumn(
+        name,
+        F.when(F.col("_t_num").isNull(), F.date_trunc("second", F.col("received_at")))
+        .when(in_range, F.timestamp_seconds(F.floor("_secs"))),
+    )
+
+
+def decode_fields(messages: DataFrame) -> DataFrame:
+    """All messages with decoded fields and their audit outcome before the box test.
+
+    Adds ``mmsi``, ``latitude``, ``longitude``, ``sog``, ``cog``, ``observed_at`` and
+    ``_stage``: the first failing rule among those that do not depend on the box, or
+    null when the message yields a position.
+    """
+    d = with_payload(messages)
     d = _typed(d, "_lat_v", F.variant_get("_v", "$.lat", "variant"))
     d = _typed(d, "_lon_v", F.variant_get("_v", "$.lon", "variant"))
     d = d.withColumn("_coords", F.try_variant_get("_v", "$.geometry.coordinates", "array<variant>"))
@@ -133,21 +166,11 @@ def decode_fields(messages: DataFrame) -> DataFrame:
 
     d = _typed(d, "_t_ext", F.variant_get("_v", "$.timestampExternal", "variant"))
     d = _typed(d, "_t_sec", F.variant_get("_v", "$.time", "variant"))
-    d = _typed(d, "_t", F.when(~_falsy_of("_t_ext"), F.col("_t_ext")).otherwise(F.col("_t_sec")))
-    d = d.withColumn("_t_num", _number_of("_t"))
-    secs = F.when(F.col("_t_num") > F.lit(MILLISECONDS_ABOVE), F.col("_t_num") / 1000.0) \
-        .otherwise(F.col("_t_num"))
-    d = d.withColumn("_secs", secs)
-    in_range = (F.col("_secs") >= F.lit(float(MIN_EPOCH_SECONDS))) \
-        & (F.col("_secs") < F.lit(float(MAX_EPOCH_SECONDS + 1)))
-    d = d.withColumn(
-        "observed_at",
-        F.when(F.col("_t_num").isNull(), F.date_trunc("second", F.col("received_at")))
-        .when(in_range, F.timestamp_seconds(F.floor("_secs"))),
-    )
+    d = with_event_time(d, "observed_at", F.when(~_falsy_of("_t_ext"), F.col("_t_ext"))
+                        .otherwise(F.col("_t_sec")))
     stage = (
         F.when(F.col("mmsi").isNull(), F.lit("bad_id"))
-        .when(~F.coalesce(F.col("_v_t").startswith("OBJECT"), F.lit(False)), F.lit("bad_payload"))
+        .when(~is_object(), F.lit("bad_payload"))
         .when(~(F.col("_top") | F.col("_geo")), F.lit("no_coordinates"))
         .when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.lit("bad_coordinate"))
         .when(F.col("observed_at").isNull(), F.lit("bad_time"))
@@ -226,3 +249,35 @@ def message_decode_audit(messages: DataFrame, box: Box = DEFAULT_BOX) -> DataFra
         .select("outcome", F.coalesce("messages", F.lit(0)).cast("long").alias("messages"), "_pos")
         .orderBy("_pos").drop("_pos")
     )
+
+
+# --- static vessel reports -------------------------------------------------------
+
+METADATA_TOPIC = r"^vessels-v2/[^/]*/metadata\z"
+
+
+def static_reports(messages: DataFrame) -> DataFrame:
+    """Static vessel reports from the feed's metadata topics, one row per usable message.
+
+    A message needs an integer id, an object payload and a time within years 1 to 9999.
+    Lengths are the sums of the distances from the antenna to both ends and both sides;
+    draught is sent in tenths of a metre. A value of another JSON type than expected is
+    null. No shuffle and no state, so it runs on tables and streams alike.
+    """
+    d = with_payload(messages.where(F.col("topic").rlike(METADATA_TOPIC)))
+    d = with_event_time(d, "reported_at", F.variant_get("_v", "$.timestamp", "variant"))
+    numbers = ["shipType", "refA", "refB", "refC", "refD", "draught"]
+    for key in [*numbers, "name", "destination"]:
+        d = _typed(d, f"_{key}", F.variant_get("_v", f"$.{key}", "variant"))
+
+    def text(key: str) -> Column:
+        return F.when(F.col(f"_{key}_t") == "STRING", F.try_variant_get(f"_{key}", "$", "string"))
+
+    whole = F.col("_shipType_t").isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    a, b, c, e, draught = (_number_of(f"_{key}") for key in numbers[1:])
+    found = fence(d.select(
+        "mmsi", "reported_at", text("name").alias("name"),
+        F.when(whole, F.try_variant_get("_shipType", "$", "int")).alias("ship_type"),
+        (a + b).alias("length_m"), (c + e).alias("beam_m"), (draught / 10).alias("draught_m"),
+        text("destination").alias("destination"), is_object().alias("_object")))
+    return found.where("_object and mmsi is not null and reported_at is not null").drop("_object")

@@ -11,8 +11,6 @@ sequence scan, instead of a join that pairs every fact with every earlier report
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,25 +116,43 @@ def max_draught(reports: DataFrame) -> DataFrame:
     return reports.groupBy("mmsi").agg(F.max("draught_m").alias("max_draught_m"))
 
 
-def laden_from_draught(events: DataFrame, reports: DataFrame, min_ratio: float = 0.8) -> DataFrame:
-    """Each crossing's laden flag from draught against the vessel's deepest report."""
-    order = ["gate", "direction", "vessel_class", "capacity_dwt"]
-    matched = report_as_of(
-        events.select("gate", "mmsi", "timestamp", "direction", "laden",
-                      "vessel_class", "capacity_dwt"),
-        reports, "timestamp", order,
-    )
+#: Order of crossings at equal times, for lookups of the report valid then.
+EVENT_TIES = ["gate", "direction", "vessel_class", "capacity_dwt"]
+
+
+def with_draught(events: DataFrame, reports: DataFrame, min_ratio: float = 0.8) -> DataFrame:
+    """Crossings with ``draught_m``, its ratio to the vessel's deepest, and the flag from it."""
+    matched = report_as_of(events, reports, "timestamp", EVENT_TIES)
     joined = matched.join(max_draught(reports), "mmsi", "left")
     draught = F.col("_report.draught_m")
     ratio = F.when(draught.isNotNull() & F.col("max_draught_m").isNotNull()
                    & (F.col("max_draught_m") != 0), draught / F.col("max_draught_m"))
     return joined.select(
-        "gate", "mmsi", "timestamp", "direction", "laden",
-        draught.alias("draught_m"), ratio.alias("draught_ratio"),
+        *events.columns, draught.alias("draught_m"), ratio.alias("draught_ratio"),
         (ratio >= min_ratio).alias("laden_by_draught"),
     )
 
 
+def laden_from_draught(events: DataFrame, reports: DataFrame, min_ratio: float = 0.8) -> DataFrame:
+    """Each crossing's laden flag from draught against the vessel's deepest report."""
+    events = events.select("gate", "mmsi", "timestamp", "direction", "laden",
+                           "vessel_class", "capacity_dwt")
+    return with_draught(events, reports, min_ratio).drop("vessel_class", "capacity_dwt")
+
+
+def port_energy_flows(events: DataFrame, reports: DataFrame) -> DataFrame:
+    """Laden crossings, vessels and energy per gate and declared destination.
+
+    The destination is that of the vessel's report valid at the crossing, without outer
+    spaces and in upper case; null where none is known.
+    """
+    matched = report_as_of(events.where("laden"), reports, "timestamp", EVENT_TIES)
+    port = F.nullif(F.upper(F.trim("_report.destination")), F.lit(""))
+    return matched.groupBy("gate", port.alias("destination")).agg(
+        F.count("*").alias("laden_crossings"), F.count_distinct("mmsi").alias("vessels"),
+        F.round(F.sum("energy_gj")).cast("long").alias("energy_gj"))
+
+
 def positions_with_vessel(positions: DataFrame, reports: DataFrame) -> DataFrame:
     """Live positions with the static data valid at each position's time."""
     order = ["latitude", "longitude", "sog", "cog"]
@@ -228,9 +244,3 @@ def estimate_missing_capacity(telemetry: DataFrame, reports: DataFrame) -> DataF
     )
     return missing.join(estimates, "mmsi", "left")
 
-
-def relative_error(actual: Column, estimate: Column) -> Column:
-    return F.abs(estimate - actual) / actual
-
-
-LOG_CAP_LIMIT = math.log(1e7)

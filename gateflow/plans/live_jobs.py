@@ -174,3 +174,33 @@ def streaming_daily_flux(spark: SparkSession, data_dir: str) -> DataFrame:
     if query.exception() is not None:
         raise query.exception()
     return CS.read_flux(spark, tables)
+
+
+def vessel_report_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land static vessel reports of the metadata topics; the landed table read back."""
+    folder = run_folder(spark, "live-vessel-reports")
+    query = S.start_report_ingest(
+        S.message_stream(spark, T.table_path(data_dir, "position_messages")),
+        f"{folder}/landed", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema(S.schemas.VESSEL_REPORTS).parquet(f"{folder}/landed")
+
+
+def live_energy_flux(spark: SparkSession, data_dir: str, print_error: bool = True) -> DataFrame:
+    """Daily flux with estimated energy from live positions.
+
+    Prints how far estimated deadweights are off for vessels left out of learning.
+    """
+    from gateflow.operators import live_energy as L
+
+    folder = run_folder(spark, "live-energy")
+    reports = T.vessel_reports(spark, data_dir)
+    L.known_vessels(
+        T.telemetry(spark, data_dir), reports, T.class_commodities(spark, data_dir),
+        T.commodity_factors(spark, data_dir)).write.parquet(f"{folder}/known")
+    known = spark.read.parquet(f"{folder}/known")
+    L.estimate_vessels(reports, known).write.parquet(f"{folder}/estimates")
+    estimates = spark.read.parquet(f"{folder}/estimates")
+    if print_error:
+        print(L.deadweight_error(estimates, known).toJSON().first())
+    return L.live_energy_flux(live_crossings_stream(spark, data_dir), estimates)

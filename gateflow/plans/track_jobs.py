@@ -8,9 +8,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from gateflow import schemas
 from gateflow.operators import crossings as X
+from gateflow.operators import diagnosis, global_crossings, stays
 from gateflow.operators import energy as E
 from gateflow.operators import network as N
 from gateflow.operators import tracks as K
+from gateflow.operators.flux import flux_moving_baseline
 from gateflow.plans.crossing_jobs import stored_events
 from gateflow.functions.timecols import utc_date
 from gateflow.session import run_folder
@@ -98,3 +100,25 @@ def gate_transition_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.gate_rank(spark, T.gates(spark, data_dir), gate_transition_flows(spark, data_dir))
+
+
+def global_gate_crossings(spark: SparkSession, data_dir: str, max_move_nm: float = 100.0) -> DataFrame:
+    """Crossings of all gates, found from positions alone."""
+    return global_crossings.global_gate_crossings(
+        T.telemetry(spark, data_dir), T.gates(spark, data_dir), T.class_commodities(spark, data_dir),
+        T.commodity_factors(spark, data_dir), max_move_nm)
+
+
+def gate_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times between an inbound and the next outbound crossing of the same gate."""
+    path = run_folder(spark, "ordered-crossings")
+    stays.ordered_crossings(T.telemetry(spark, data_dir), T.gates(spark, data_dir)).write.parquet(path)
+    return stays.gate_stays(spark.read.parquet(path))
+
+
+def flux_change_diagnosis(spark: SparkSession, data_dir: str, low: float = 0.7,
+                          high: float = 1.3) -> DataFrame:
+    """Whether flow changed at each gate and day, or only coverage did."""
+    return diagnosis.flux_change_diagnosis(
+        flux_moving_baseline(stored_events(spark, data_dir)), daily_coverage_quality(spark, data_dir),
+        low, high)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gateflow.operators import diagnosis
 from gateflow.operators import vessels as V
 from gateflow.plans.crossing_jobs import stored_events
+from gateflow.plans.track_jobs import crossings_with_buffer
 from gateflow.session import run_folder
 from gateflow.sources import tables as T
 
@@ -50,3 +52,14 @@ def capacity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted per-group capacity model (for inspection and accuracy checks)."""
     training = V.capacity_training_set(T.telemetry(spark, data_dir), T.vessel_reports(spark, data_dir))
     return V.fit_capacity_model(training).withColumn("fitted_on", F.lit("reported capacities"))
+
+
+def port_energy_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laden energy through each gate by declared destination."""
+    return V.port_energy_flows(stored_events(spark, data_dir), T.vessel_reports(spark, data_dir))
+
+
+def flux_confidence_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each gate's daily laden energy depends on the method."""
+    events = V.with_draught(stored_events(spark, data_dir), T.vessel_reports(spark, data_dir))
+    return diagnosis.flux_confidence_range(events, crossings_with_buffer(spark, data_dir))

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gateflow import schemas
 from gateflow.functions.timecols import utc_date, utc_text
-from gateflow.operators.decode import DEFAULT_BOX, Box, landed_positions
+from gateflow.operators.decode import DEFAULT_BOX, Box, landed_positions, static_reports
 from gateflow.session import hadoop_fs
 
 
@@ -62,6 +62,17 @@ def start_position_ingest(messages: DataFrame, landed_path: str, checkpoint: str
     return writer.start()
 
 
+def start_report_ingest(messages: DataFrame, landed_path: str, checkpoint: str) -> StreamingQuery:
+    """Start appending static vessel reports to ``landed_path`` until the feed is consumed.
+
+    Started again with the same ``checkpoint``, it goes on where it stopped; each message
+    lands once.
+    """
+    return (static_reports(messages).writeStream.format("parquet").outputMode("append")
+            .option("path", landed_path).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def read_landed_positions(spark: SparkSession, landed_path: str,
                           with_received_at: bool = False) -> DataFrame:
     schema = schemas.LIVE_POSITIONS_RECEIVED if with_received_at else schemas.LIVE_POSITIONS
