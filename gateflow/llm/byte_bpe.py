@@ -13,7 +13,6 @@ import base64
 import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cache
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -23,9 +22,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gateflow.llm.pretokens import pieces, space_chunks
+from gateflow.llm.working import Recent, remembered
 
-#: Encoded chunks that each Python worker remembers before it starts afresh.
-REMEMBERED_CHUNKS = 1 << 19
+#: Encoded chunks that a Python worker adds before it forgets unused ones.
+REMEMBERED_CHUNKS = 1 << 18
 #: Words laid out side by side in one replay; bounds a worker's memory.
 REPLAYED_WORDS = 20_000
 #: Texts whose unseen words are replayed together.
@@ -109,19 +109,22 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.first = [ranks[bytes([byte])] for byte in range(256)]
         self.pairs = pair_ranks(ranks)
-        self.known: dict[str, bytes] = {}
+        self.token = {rank: token for token, rank in ranks.items()}
+        self.recent = Recent(REMEMBERED_CHUNKS)
 
     def learn(self, chunks: Iterable[str]) -> None:
         """Replay the merges of unseen chunks and remember their ids."""
-        unseen = list(set(chunks).difference(self.known))
+        unseen = self.recent.unknown(set(chunks))
         for first in range(0, len(unseen), REPLAYED_WORDS):
             block = unseen[first:first + REPLAYED_WORDS]
             cut = [pieces(chunk) for chunk in block]
-            words = list({piece for found in cut for piece in found})
-            ids = dict(zip(words, replay_merges(
+            words = self.recent.unknown({piece for found in cut for piece in found})
+            known = self.recent.known
+            known.update(zip(words, replay_merges(
                 [word.encode() for word in words], self.first, self.pairs)))
             for chunk, found in zip(block, cut):
-                self.known[chunk] = b"".join(map(ids.__getitem__, found))
+                if len(found) != 1:
+                    known[chunk] = b"".join(map(known.__getitem__, found))
 
     def chunks(self, text: str | None) -> list[str]:
         if not text:
@@ -134,17 +137,21 @@ class Encoder:
     def batch(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for block in batched(texts, REPLAYED_TEXTS):
-            if len(self.known) > REMEMBERED_CHUNKS:
-                self.known.clear()
+            self.recent.forget()
             cut = [self.chunks(text) for text in block]
             self.learn(chunk for found in cut for chunk in found)
             for found in cut:
-                yield b"".join(map(self.known.__getitem__, found))
+                yield b"".join(map(self.recent.known.__getitem__, found))
+
+    def text(self, ids: bytes | None) -> bytes | None:
+        """The bytes that a text's ids stand for."""
+        if ids is None:
+            return None
+        return b"".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@cache
 def encoder_for(rank_lines: str) -> Encoder:
-    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    """An encoder for a rank file's lines; see ``remembered``."""
     return Encoder(read_ranks(rank_lines))
 
 
@@ -159,7 +166,7 @@ def encode(text: Column | str, rank_path: str) -> Column:
 
     @F.pandas_udf("binary")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = encoder_for(lines)
+        encoder = remembered(encoder_for, lines)
         for batch in texts:
             yield pd.Series(list(encoder.batch(batch)), dtype=object)
 
@@ -172,11 +179,25 @@ def decode(ids: Column | str, rank_path: str) -> Column:
 
     @F.pandas_udf("binary")
     def text(encoded: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = {rank: token for token, rank in read_ranks(lines).items()}
+        encoder = remembered(encoder_for, lines)
         for batch in encoded:
-            yield pd.Series(
-                [None if row is None else
-                 b"".join(map(token.__getitem__, np.frombuffer(row, "<u4").tolist()))
-                 for row in batch], dtype=object)
+            yield pd.Series(list(map(encoder.text, batch)), dtype=object)
 
     return text(ids)
+
+
+def round_trip(text: Column | str, rank_path: str) -> Column:
+    """Struct of a text's ``ids``, as from ``encode``, and of the bytes ``decoded`` from them.
+
+    One worker does both, where two columns would keep two workers for each task.
+    """
+    lines = Path(rank_path).read_text(encoding="ascii")
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = remembered(encoder_for, lines)
+        for batch in texts:
+            ids = list(encoder.batch(batch))
+            yield pd.DataFrame({"ids": ids, "decoded": list(map(encoder.text, ids))})
+
+    return both(text)

@@ -77,8 +77,8 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = vocabulary("byte_bpe_50k.tiktoken")
     return (
         table(spark, data_dir, "documents")
-        .select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-        .select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("decoded"))
+        .select("doc_id", byte_bpe.round_trip("text", ranks).alias("coded"))
+        .select("doc_id", "coded.ids", "coded.decoded")
         .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                 F.sha2("ids", 256).alias("ids_sha256"),
                 F.sha2("decoded", 256).alias("decoded_sha256"))
