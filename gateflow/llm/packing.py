@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,10 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gateflow.llm.working import remembered
+from gateflow.llm.working import Recent, remembered
 
-#: Encoded words that each Python worker remembers before it starts afresh.
+#: Encoded words that a Python worker adds before it forgets unused ones.
 REMEMBERED_WORDS = 1 << 19
+#: Texts whose unseen words are encoded together.
+TOGETHER = 50
 #: Windows balanced against each other; bounds the tokens a worker holds.
 GROUP_WINDOWS = 256
 
@@ -55,7 +58,7 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.special = [token.content for token in
                         self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.recent = Recent(REMEMBERED_WORDS)
 
     def words(self, text: str) -> list[str]:
         """The parts of a text that are encoded on their own."""
@@ -71,21 +74,22 @@ class WordEncoder:
         ends = np.cumsum(lengths + 1)
         begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.ids))
         cuts = (4 * np.searchsorted(begins, ends)).tolist()
-        self.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
-
-    def __call__(self, text: str | None) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers; none for a null text."""
-        if not text:
-            return b""
-        if _ODD_SPACE.search(text):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, "<u4").tobytes()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        words = self.words(text)
-        if unseen := list(set(words).difference(self.known)):
-            self.learn(unseen)
-        return b"".join(map(self.known.__getitem__, words))
+        self.recent.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
+
+    def batch(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Each text's token ids as little-endian unsigned 32-bit integers; null has none."""
+        for block in batched(texts, TOGETHER):
+            self.recent.forget()
+            cut = [None if text and _ODD_SPACE.search(text) else self.words(text or "")
+                   for text in block]
+            if unseen := self.recent.unknown(set(chain.from_iterable(filter(None, cut)))):
+                self.learn(unseen)
+            for text, words in zip(block, cut):
+                if words is None:
+                    ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+                    yield np.array(ids, "<u4").tobytes()
+                else:
+                    yield b"".join(map(self.recent.known.__getitem__, words))
 
 
 def balance(sizes: list[int], windows: int) -> list[list[int]]:
@@ -212,8 +216,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096,
                                               "sequence_id", "offset"]).astype({"id": object})
 
         for batch in batches:
-            for name, text in zip(batch["id"], batch["text"]):
-                tokens = encoder(text) + end
+            for name, tokens in zip(batch["id"], encoder.batch(batch["text"])):
+                tokens += end
                 ids[read] = name, tokens
                 size = len(tokens) // 4
                 whole = size - size % window

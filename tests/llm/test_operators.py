@@ -81,7 +81,7 @@ def test_packing_places_every_token_once(spark, odd_texts, vocabularies):
 
 def test_words_encoded_apart_match_the_whole_text(vocabularies):
     path = f"{vocabularies}/word_bpe_49k.json"
-    encoder = packing.WordEncoder(open(path, encoding="utf-8").read())
+    encoder = packing.WordEncoder(open(path, encoding="utf-8").read()).batch
     tokenizer = Tokenizer.from_file(path)
     chosen = random.Random(3)
     parts = [*"abS'TtLre  ..,_-12½ÉñŉßЙ–’中İΣσς\u0301\n\x85\xa0\x1f\x00", "'s", "'LL", "don't",
@@ -89,7 +89,7 @@ def test_words_encoded_apart_match_the_whole_text(vocabularies):
     for _ in range(5000):
         text = "".join(chosen.choices(parts, k=chosen.randint(0, 12)))
         expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder(text), "<u4").tolist() == expected, text
+        assert np.frombuffer(next(encoder([text])), "<u4").tolist() == expected, text
 
 
 def test_balance_gives_near_equal_windows():
