@@ -1,6 +1,6 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that tell toxic examples from others. A text's
+Texts are TF-IDF vectors over the terms that mostly toxic examples have. A text's
 nearest examples are those with the largest cosine, found exactly with an inverted index
 whose postings are cut into blocks: every term knows its largest weight in each block, the
 sum of these bounds a block's cosines, and blocks are read in falling order of that bound
@@ -32,7 +32,7 @@ TERMS = 1000
 #: Hashes by which copies among the examples are found.
 SKETCHES = 4
 #: Neighbours that vote, and examples in a block of the index.
-NEIGHBOURS, BLOCK = 15, 128
+NEIGHBOURS, BLOCK = 15, 512
 #: Added to squared distances, so that equal texts have a finite vote.
 SOFTENING = 0.05
 
@@ -50,7 +50,7 @@ class Examples(NamedTuple):
 
 
 def evidence(toxic_with: Column, all_with: Column, toxic: int, total: int) -> Column:
-    """Log-likelihood ratio of a term and toxicity; 0 where the term speaks against it."""
+    """Log-likelihood ratio of a term and toxicity; 0 unless most texts with it are toxic."""
     def part(seen: Column, share: float) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / share)).otherwise(0.0)
 
@@ -61,7 +61,7 @@ def evidence(toxic_with: Column, all_with: Column, toxic: int, total: int) -> Co
             (toxic - toxic_with, (total - all_with) * (toxic / total)),
             (total - toxic - all_with + toxic_with, (total - all_with) * (1 - toxic / total)))),
         F.lit(0.0))
-    return F.when(toxic_with * total > all_with * toxic, ratio).otherwise(0.0)
+    return F.when(2 * toxic_with > all_with, ratio).otherwise(0.0)
 
 
 def learn_examples(labelled: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
