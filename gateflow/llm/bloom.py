@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gateflow.llm.working import unused
+
 #: Most blocks a filter may have: the broadcast table stays below about 50 MB.
 MOST_BLOCKS = 1 << 20
 
@@ -47,13 +49,14 @@ def probe(rows: DataFrame, words: DataFrame, block: Column, mask: Column,
 
     The words are broadcast; there are at most ``MOST_BLOCKS``.
     """
-    held = words.select(F.col("block").alias("_block"), F.col("word").alias("_word"))
+    at, held, probed, bits = (unused(rows, n) for n in ("_block", "_word", "_probed", "_mask"))
+    words = words.select(F.col("block").alias(at), F.col("word").alias(held))
     return (
-        rows.withColumns({"_probed": block, "_mask": mask})
-        .join(F.broadcast(held), F.col("_probed") == F.col("_block"), "left")
+        rows.withColumns({probed: block, bits: mask})
+        .join(F.broadcast(words), F.col(probed) == F.col(at), "left")
         .withColumn(name, F.coalesce(
-            F.col("_word").bitwiseAND(F.col("_mask")) == F.col("_mask"), F.lit(False)))
-        .drop("_block", "_word", "_probed", "_mask")
+            F.col(held).bitwiseAND(F.col(bits)) == F.col(bits), F.lit(False)))
+        .drop(at, held, probed, bits)
     )
 
 
@@ -62,7 +65,7 @@ def split_by_key(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame,
 
     ``keys`` has one column of that name. Lets a join with few keys shuffle few rows.
     """
-    blocks = blocks_for(keys.count())
+    blocks, named = blocks_for(keys.count()), unused(rows, "_named")
     probed = probe(rows, build_filter(keys, F.col(key), blocks),
-                   *block_and_mask(F.col(key), blocks), "_named")
-    return probed.where("_named").drop("_named"), probed.where("not _named").drop("_named")
+                   *block_and_mask(F.col(key), blocks), named)
+    return probed.where(F.col(named)).drop(named), probed.where(~F.col(named)).drop(named)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateflow.llm.bloom import MOST_BLOCKS, bit, probe
-from gateflow.llm.working import stored
+from gateflow.llm.working import stored, unused
 
 
 def text_hash(text: Column | str) -> Column:
@@ -77,18 +77,20 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     "text-hashes")
     slots = slots_for(hashes.count())
     words = stored(repeated_slots(hashes, "hash", slots), "repeated-slots")
-    probed = probe(docs.withColumn("_hash", text_hash(text_col)), words,
-                   *slot_of("_hash", slots), "_may_repeat")
+    own, repeats, won, winner = (unused(docs, name) for name in (
+        "_hash", "_may_repeat", "_won", "_winner"))
+    probed = probe(docs.withColumn(own, text_hash(text_col)), words,
+                   *slot_of(own, slots), repeats)
     winners = (
         probe(hashes, words, *slot_of("hash", slots), "may_repeat").where("may_repeat")
         .groupBy("hash").agg(F.max("id").alias("id"))
     )
-    winners = stored(winners, "winners").select(F.col("hash").alias("_won"),
-                                                F.col("id").alias("_winner"))
+    winners = stored(winners, "winners").select(F.col("hash").alias(won),
+                                                F.col("id").alias(winner))
     stay = (
-        probed.where("_may_repeat")
-        .join(winners, (F.col("_hash") == F.col("_won"))
-              & F.col(id_col).eqNullSafe(F.col("_winner")), "left_semi")
-        .dropDuplicates(["_hash"])
+        probed.where(F.col(repeats))
+        .join(winners, (F.col(own) == F.col(won))
+              & F.col(id_col).eqNullSafe(F.col(winner)), "left_semi")
+        .dropDuplicates([own])
     )
-    return probed.where("not _may_repeat").unionByName(stay).select(*docs.columns)
+    return probed.where(~F.col(repeats)).unionByName(stay).select(*docs.columns)

@@ -146,4 +146,5 @@ def identify(text: Column | str, prototypes: dict[str, np.ndarray]) -> Column:
                 scores += np.where(size > 0, cosines.max(axis=1).clip(0, 1), 0).tolist()
             yield pd.DataFrame({"lang": found, "score": scores})
 
-    return best(text)
+    # Spark may repeat what it takes for deterministic, in a filter on the result for one
+    return best.asNondeterministic()(text)

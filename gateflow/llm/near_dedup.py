@@ -121,9 +121,8 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def sketch_batches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for batch in texts:
-        found = [shingles(text) for text in batch]
-        yield pd.DataFrame({"shingles": [len(one) for one in found],
-                            "sketches": [sketches(one) for one in found]})
+        yield pd.DataFrame([(len(one), sketches(one)) for one in map(shingles, batch)],
+                           columns=["shingles", "sketches"])
 
 
 def compare_batches(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

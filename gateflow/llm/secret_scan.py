@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gateflow.llm.bloom import split_by_key
-from gateflow.llm.working import stored
+from gateflow.llm.working import stored, unused
 
 #: Kind, pattern, the group that holds the secret, and its least length. The first three
 #: are always reported; ``token`` only where its value looks live.
@@ -118,14 +118,15 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Widely copied examples stay. Only rows with a live secret are shuffled.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(F.col(id_col).cast("string"), text_col))
+    key, held = unused(docs, "_key"), unused(docs, "_secrets")
+    keyed = docs.withColumn(key, F.xxhash64(F.col(id_col).cast("string"), text_col))
     live = stored(
-        find_secrets(keyed, "_key", text_col, owner_col)
+        find_secrets(keyed, key, text_col, owner_col)
         .where(F.exists("secrets", lambda s: s["live"]))
-        .select("_key", F.col("secrets").alias("_secrets")).dropDuplicates(["_key"]),
+        .select(key, F.col("secrets").alias(held)).dropDuplicates([key]),
         "live-secrets")
-    suspects, others = split_by_key(keyed, live.select("_key"), "_key")
-    changed = suspects.join(live, "_key", "left").withColumn(text_col, F.when(
-        F.col("_secrets").isNotNull(), redact(F.col(text_col), F.col("_secrets"))
+    suspects, others = split_by_key(keyed, live.select(key), key)
+    changed = suspects.join(live, key, "left").withColumn(text_col, F.when(
+        F.col(held).isNotNull(), redact(F.col(text_col), F.col(held))
     ).otherwise(F.col(text_col)))
     return others.select(*docs.columns).unionByName(changed.select(*docs.columns))
