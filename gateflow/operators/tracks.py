@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from gateflow import schemas
 from gateflow.functions import geometry as G
-from gateflow.functions.timecols import seconds_between, time_bucket, utc_date, utc_hour_start
+from gateflow.functions.timecols import seconds_between, utc_date, utc_hour_start
 from gateflow.operators import crossings as X
 from gateflow.operators import energy as E
-from gateflow.operators.sequences import DEFAULT_BUCKET_SECONDS, scan_sequences
+from gateflow.operators.sequences import scan_sequences
 
 KEYS = X.HISTORY_KEYS
 ORDER = X.HISTORY_ORDER
@@ -239,11 +239,11 @@ def shared_mmsi_screen(bound: DataFrame) -> DataFrame:
 
 
 def compaction_layout(telemetry: DataFrame) -> DataFrame:
-    """Telemetry with its UTC observation date, clustered for a partitioned rewrite."""
-    return telemetry.select(*TELEMETRY_COLUMNS).withColumn(
-        "observed_date", utc_date("observed_at")
-    ).hint("rebalance", "gate", "observed_date")
-
-
-def history_bucket(ts: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
-    return time_bucket(ts, bucket_seconds)
+    """Telemetry with its UTC observation date, clustered for a partitioned rewrite.
+
+    ``gate_folder`` names the gate's partition. The gate itself stays a data column, because
+    a folder name can't tell an empty gate name from a missing one.
+    """
+    return telemetry.select(*TELEMETRY_COLUMNS).withColumns({
+        "gate_folder": F.concat(F.lit("gate "), "gate"), "observed_date": utc_date("observed_at"),
+    }).hint("rebalance", "gate_folder", "observed_date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from gateflow import schemas
 from gateflow.operators import crossings as X
@@ -88,8 +88,9 @@ def telemetry_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "telemetry-compacted")
     (K.compaction_layout(T.telemetry(spark, data_dir))
      .write.mode("errorifexists").option("maxRecordsPerFile", 5_000_000)
-     .partitionBy("gate", "observed_date").parquet(path))
-    schema = StructType(schemas.TELEMETRY.fields + [StructField("observed_date", DateType())])
+     .partitionBy("gate_folder", "observed_date").parquet(path))
+    schema = StructType([*schemas.TELEMETRY.fields, StructField("gate_folder", StringType()),
+                         StructField("observed_date", DateType())])
     return spark.read.schema(schema).parquet(path).select(*schemas.TELEMETRY_COLUMNS)
 
 

@@ -173,7 +173,7 @@ def read_dedup(spark: SparkSession, table_path: str) -> DataFrame:
 
 # --- per-day summary ---------------------------------------------------------------
 
-def daily_capture_summary(positions: DataFrame, rsd: float = 0.02) -> DataFrame:
+def daily_capture_summary(positions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Positions and approximate distinct vessels per UTC day (streaming aggregate)."""
     return positions.groupBy(utc_date("observed_at").alias("observed_date")).agg(
         F.count(F.lit(1)).alias("observations"),

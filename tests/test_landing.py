@@ -14,6 +14,7 @@ from gateflow.sources import csv_landing as C
 from gateflow.sources import event_dataset as ds
 from gateflow.sources import incremental
 from gateflow.sources import tables as T
+from tests import builders
 
 HEADER = "observed_at,mmsi,latitude,longitude,signed_gate_distance_nm,vessel_class,capacity_dwt"
 REORDERED = "mmsi,observed_at,longitude,latitude,vessel_class,capacity_dwt,signed_gate_distance_nm,source"
@@ -164,3 +165,13 @@ def test_compaction_keeps_odd_gate_names(spark, odd_dir, scratch, gate):
     want = T.telemetry(spark, odd_dir)
     assert got.where(F.col("gate") == gate).count() == want.where(F.col("gate") == gate).count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_compaction_tells_empty_gate_names_from_missing_ones(spark, scratch):
+    from gateflow.plans.track_jobs import telemetry_compaction
+
+    at = builders.ts("2026-03-01 00:00")
+    rows = [(at, k, 1.0, 1.0, None, "x", 1, gate) for k, gate in enumerate(["", None, "a/b=c", "007"])]
+    builders.telemetry(spark, rows).write.parquet(f"{scratch}/telemetry.parquet")
+    found = telemetry_compaction(spark, scratch).collect()
+    assert {(row.mmsi, row.gate) for row in found} == {(0, ""), (1, None), (2, "a/b=c"), (3, "007")}
