@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gateflow.operators.gates import MAX_BROADCAST_ROWS, small_dimension
+from gateflow.operators.gates import small_dimension
 from gateflow.operators.sequences import scan_sequences
 
 DAMPING = 0.85
@@ -36,75 +36,68 @@ def gate_transitions(events: DataFrame, flagged_ids: DataFrame) -> DataFrame:
     )
 
 
-# Links up to this many are ranked in driver memory (a few arrays of this length);
-# larger link tables stay on the cluster and each iteration is a join.
-MAX_DRIVER_LINKS = 2_000_000
+def _mixing_weights(products: np.ndarray) -> np.ndarray:
+    """How to mix successive vectors so that the next step changes the mix least.
 
+    ``products`` holds the dot products of the changes between successive vectors. The
+    weights add up to 1; there is one for each change's earlier vector.
+    """
+    steps = len(products)
+    turn = np.diff(np.eye(steps), axis=0)
+    shift = np.linalg.lstsq(turn @ products @ turn.T, -turn @ products[0], rcond=1e-14)[0]
+    return np.eye(steps)[0] + shift @ turn
 
-def gate_rank(spark: SparkSession, gate_names: DataFrame, transitions: DataFrame,
-              damping: float = DAMPING, tolerance: float = 1e-12,
-              max_iterations: int = 1000,
-              max_driver_links: int = MAX_DRIVER_LINKS) -> DataFrame:
-    """PageRank of the registered gates over the transition network (self-links excluded).
 
-    Power iteration on ``r = (1 - d)/N + d·(r·P + dangling mass / N)``, where ``P`` is the
-    link table with weights normalised by each gate's outgoing total and gates without
-    outgoing links spread their rank evenly. The rank vector has one entry per
-    registered gate; the gate count is checked against the broadcast bound, so the
-    vector is small enough to hold on the driver and to broadcast. The links are
-    aggregated on the cluster. A bounded count decides where they are used: up to
-    ``max_driver_links`` they are fetched once and each step is a sparse product in
-    memory; beyond it each step joins the links with the broadcast vector on the
-    cluster and only the new vector comes back.
-    """
-    names = [r["name"] for r in gate_names.select("name").distinct().orderBy("name").collect()]
-    n = len(names)
-    if n > MAX_BROADCAST_ROWS:
-        raise ValueError(f"{n} gates exceed the ranking bound of {MAX_BROADCAST_ROWS}")
-    if n == 0:
-        return spark.createDataFrame([], "gate string, rank double")
-    index = spark.createDataFrame([(g, i) for i, g in enumerate(names)], "gate string, idx int")
-    idx = F.broadcast(index)
-    links = (
-        transitions.where(F.col("from_gate") != F.col("to_gate"))
-        .join(idx.withColumnsRenamed({"gate": "from_gate", "idx": "src"}), "from_gate")
-        .join(idx.withColumnsRenamed({"gate": "to_gate", "idx": "dst"}), "to_gate")
-        .groupBy("src", "dst").agg(F.sum("transitions").cast("double").alias("w"))
-    )
-    out_w = links.groupBy("src").agg(F.sum("w").alias("_out"))
-    # Each link's share of its source gate's outgoing total.
-    shares = links.join(out_w, "src").select(
-        "src", "dst", (F.col("w") / F.col("_out")).alias("p"))
-    has_out = np.zeros(n, dtype=bool)
-    for r in out_w.select("src").collect():
-        has_out[r["src"]] = True
+def gate_rank(gate_names: DataFrame, transitions: DataFrame, damping: float = DAMPING,
+              tolerance: float = 1e-11, steps: int = 6, max_rounds: int = 100) -> DataFrame:
+    """PageRank of the registered gates over the transition network (self-links excluded).
 
-    if shares.limit(max_driver_links + 1).count() <= max_driver_links:
-        table = shares.toPandas()
-        src = table["src"].to_numpy(dtype=np.int64)
-        dst = table["dst"].to_numpy(dtype=np.int64)
-        p = table["p"].to_numpy(dtype=np.float64)
+    A gate passes ``damping`` of its rank on along its outgoing links, by their weights; a
+    gate without any spreads it evenly. Even shares only scale the result, so the vector
+    ``x = 1 + damping * x P`` is solved without them and divided by its sum at the end.
 
-        def spread(r: np.ndarray) -> np.ndarray:
-            return np.bincount(dst, weights=r[src] * p, minlength=n)
-    else:
-        def spread(r: np.ndarray) -> np.ndarray:
-            vec = spark.createDataFrame([(i, float(v)) for i, v in enumerate(r)],
-                                        "src int, r double")
-            moved = (shares.join(F.broadcast(vec), "src")
-                     .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("m")))
-            res = np.zeros(n)
-            for row in moved.collect():
-                res[row["dst"]] = row["m"]
-            return res
+    Links and ranks stay on the cluster, however many there are. Every step is a join of
+    the links with the current vector and a sum per gate, combined before its shuffle.
+    After ``steps`` steps the vectors are mixed so that little change remains, which
+    takes far fewer steps than plain iteration. Only the ``steps`` x ``steps`` dot
+    products of the changes, and their size, reach the driver. Each vector is
+    checkpointed, so a lost executor costs one step at most. Raises ``ArithmeticError``
+    if the change is not below ``tolerance`` of the sum after ``max_rounds`` rounds.
+    """
+    names = gate_names.select(F.col("name").alias("gate")).distinct().checkpoint()
+    known = transitions.where("from_gate != to_gate")
+    for end in ("from_gate", "to_gate"):
+        known = known.join(names.withColumnRenamed("gate", end), end, "left_semi")
+    links = known.groupBy("from_gate", "to_gate").agg(
+        F.sum("transitions").cast("double").alias("weight")).checkpoint()
+    totals = links.groupBy("from_gate").agg(F.sum("weight").alias("total"))
+    shares = links.join(totals, "from_gate").select(
+        "from_gate", F.col("to_gate").alias("gate"),
+        (F.lit(damping) * F.col("weight") / F.col("total")).alias("share")).checkpoint()
 
-    r = np.full(n, 1.0 / n)
-    for _ in range(max_iterations):
-        nxt = (1 - damping) / n + damping * (spread(r) + r[~has_out].sum() / n)
-        done = np.abs(nxt - r).sum() < tolerance
-        r = nxt
-        if done:
-            break
-    r = r / r.sum()
-    return spark.createDataFrame([(g, float(r[i])) for i, g in enumerate(names)],
-                                 "gate string, rank double")
+    changes = [F.col("x")[k + 1] - F.col("x")[k] for k in range(steps)]
+    pairs = [(i, j) for i in range(steps) for j in range(i, steps)]
+    start = F.lit(1.0)
+    ranks = names
+    for _ in range(max_rounds):
+        ranks = ranks.select("gate", F.array(start).alias("x"))
+        for _ in range(steps):
+            passed = (
+                shares.join(ranks.select(F.col("gate").alias("from_gate"),
+                                         F.element_at("x", -1).alias("rank")), "from_gate")
+                .groupBy("gate").agg(F.sum(F.col("rank") * F.col("share")).alias("passed"))
+            )
+            ranks = ranks.join(passed, "gate", "left").select("gate", F.concat(
+                "x", F.array(1 + F.coalesce("passed", F.lit(0.0)))).alias("x")).checkpoint()
+        total, change, *found = ranks.agg(
+            F.sum(F.element_at("x", -1)), F.sum(F.abs(changes[-1])),
+            *[F.sum(changes[i] * changes[j]) for i, j in pairs]).first()
+        if total is None or change <= tolerance * total:
+            return ranks.select("gate", (F.element_at("x", -1) / F.lit(total)).alias("rank"))
+        products = np.zeros((steps, steps))
+        for (i, j), value in zip(pairs, found):
+            products[i, j] = products[j, i] = value
+        # mixing the vectors after each change leaves one step less to go
+        start = sum(F.lit(float(w)) * F.col("x")[k + 1]
+                    for k, w in enumerate(_mixing_weights(products)))
+    raise ArithmeticError(f"gate ranks still change by {change / total:.1e} of their sum")

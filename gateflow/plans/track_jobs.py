@@ -15,7 +15,7 @@ from gateflow.operators import tracks as K
 from gateflow.operators.flux import flux_moving_baseline
 from gateflow.plans.crossing_jobs import stored_events
 from gateflow.functions.timecols import utc_date
-from gateflow.session import run_folder
+from gateflow.session import checkpoint_root, run_folder
 from gateflow.sources import tables as T
 
 
@@ -100,7 +100,9 @@ def gate_transition_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.gate_rank(spark, T.gates(spark, data_dir), gate_transition_flows(spark, data_dir))
+    """Rank of every registered gate in the network of vessel movements."""
+    checkpoint_root(spark)
+    return N.gate_rank(T.gates(spark, data_dir), gate_transition_flows(spark, data_dir))
 
 
 def global_gate_crossings(spark: SparkSession, data_dir: str, max_move_nm: float = 100.0) -> DataFrame:

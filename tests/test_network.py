@@ -1,9 +1,8 @@
-"""Gate ranks against an exact linear solve, on the in-memory and the cluster path."""
+"""Gate ranks against an exact linear solve."""
 
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from gateflow.operators import network as N
 
@@ -16,11 +15,11 @@ LINKS = [
 ]
 
 
-def exact_ranks(damping: float = N.DAMPING) -> dict[str, float]:
-    n = len(GATES)
-    pos = {g: i for i, g in enumerate(GATES)}
+def exact_ranks(gates=GATES, links=LINKS, damping: float = N.DAMPING) -> dict[str, float]:
+    n = len(gates)
+    pos = {g: i for i, g in enumerate(gates)}
     w = np.zeros((n, n))
-    for a, b, t in LINKS:
+    for a, b, t in links:
         if a != b and a in pos and b in pos:
             w[pos[a], pos[b]] += t
     out = w.sum(axis=1)
@@ -30,7 +29,7 @@ def exact_ranks(damping: float = N.DAMPING) -> dict[str, float]:
     # r = (1 - d)/n + d·Pᵀr, with dangling rows spread evenly, solved directly.
     r = np.linalg.solve(np.eye(n) - damping * p.T, np.full(n, (1 - damping) / n))
     r = r / r.sum()
-    return {g: float(r[pos[g]]) for g in GATES}
+    return {g: float(r[pos[g]]) for g in gates}
 
 
 def _inputs(spark):
@@ -39,22 +38,36 @@ def _inputs(spark):
     return names, links
 
 
-@pytest.mark.parametrize("driver_links,tolerance,places", [
-    (N.MAX_DRIVER_LINKS, 1e-12, 1e-10),
-    (0, 1e-7, 1e-6),
-])
-def test_ranks_match_exact_solution(spark, driver_links, tolerance, places):
-    names, links = _inputs(spark)
-    got = {r["gate"]: r["rank"] for r in N.gate_rank(
-        spark, names, links, tolerance=tolerance, max_driver_links=driver_links).collect()}
+def test_ranks_match_exact_solution(spark):
+    got = {r["gate"]: r["rank"] for r in N.gate_rank(*_inputs(spark)).collect()}
     want = exact_ranks()
     assert set(got) == set(GATES)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for g in GATES:
-        assert abs(got[g] - want[g]) < places, g
+        assert abs(got[g] - want[g]) < 1e-10, g
+
+
+def test_many_gates_in_a_long_ring_and_a_hub(spark):
+    """A ring mixes slowly, and a hub has links with every gate."""
+    n = 300
+    names = [f"g{i}" for i in range(n)]
+    links = [(names[i], names[(i + 1) % n], 1 + i % 7) for i in range(n)]
+    links += [(names[0], g, 1) for g in names[2:]] + [(g, names[0], 1) for g in names[1:-1:2]]
+    got = {r["gate"]: r["rank"] for r in N.gate_rank(
+        spark.createDataFrame([(g,) for g in names], "name string"),
+        spark.createDataFrame(links, "from_gate string, to_gate string, transitions long")
+    ).collect()}
+    want = exact_ranks(names, links)
+    assert max(abs(got[g] - want[g]) for g in names) < 1e-10
+
+
+def test_ranks_without_any_link_are_equal(spark):
+    names, links = _inputs(spark)
+    got = N.gate_rank(names, links.where("transitions > 99")).collect()
+    assert {r["rank"] for r in got} == {1 / len(GATES)}
 
 
 def test_no_registered_gates_gives_no_rows(spark):
     names = spark.createDataFrame([], "name string")
     links = spark.createDataFrame([], "from_gate string, to_gate string, transitions long")
-    assert N.gate_rank(spark, names, links).count() == 0
+    assert N.gate_rank(names, links).count() == 0
