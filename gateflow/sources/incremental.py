@@ -14,6 +14,8 @@ rewritten with dynamic partition overwrite; those left without events keep an em
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -95,14 +97,17 @@ def clear_partition(spark: SparkSession, path: str, schema: StructType) -> None:
     spark.createDataFrame([], StructType(within)).write.mode("overwrite").parquet(path)
 
 
-def propose_changes(spark: SparkSession, root: str, fresh: DataFrame,
-                    starts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def propose_changes(spark: SparkSession, root: str, fresh: DataFrame, starts: DataFrame,
+                    first_day: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
     """What changes if ``fresh`` takes the place of the stored events of the recomputed ranges.
 
     Returns the events that the touched gate-days should hold, and the gate-days that differ
-    from the stored ones, with ``emptied`` for those left without events.
+    from the stored ones, with ``emptied`` for those left without events. If no range begins
+    before ``first_day``, only events from that day on are read.
     """
     stored = ds.read_event_dataset(spark, root)
+    if first_day is not None:
+        stored = stored.where(F.col("event_date") >= F.lit(first_day))
     in_range = F.col("_all") | (F.col("timestamp") >= F.col("_from"))
     marked = match(stored, starts, KEYS, "left").withColumn(
         "_replaced", F.coalesce(in_range, F.lit(False)))

@@ -155,3 +155,38 @@ def test_live_crossings_equal_batch(spark, odd_dir, scratch):
     batch = X.gate_crossings(CS.positions_as_reports(landed, "gulf_east_line"), gates,
                              T.class_commodities(spark, odd_dir), T.commodity_factors(spark, odd_dir))
     assert normalized(got) == normalized(batch.select(*cols).collect())
+
+
+def test_batches_read_last_reports_instead_of_old_history(spark, odd_dir, scratch):
+    """Batches in order of time, then some old reports at last, one batch folded twice."""
+    from gateflow import schemas
+    from gateflow.functions.timecols import utc_date
+    from gateflow.operators import crossings as X
+    from gateflow.operators import energy as E
+    from gateflow.sources import event_dataset as ds
+    from gateflow.sources import tables as T
+    from gateflow.streaming import crossings_stream as CS
+
+    telemetry, gates = T.telemetry(spark, odd_dir), T.gates(spark, odd_dir)
+    classes, factors = T.class_commodities(spark, odd_dir), T.commodity_factors(spark, odd_dir)
+    lookup = E.energy_lookup(classes, factors)
+    tables = CS.CrossingTables(os.path.join(scratch, "tables"))
+    tables.prepare(spark, with_flux=False)
+    day = F.coalesce(F.dayofmonth(utc_date("observed_at")), F.lit(0))
+    part = F.when(F.pmod(F.xxhash64("observed_at"), F.lit(40)) == 0, 3).otherwise(
+        F.floor(day / 11))
+    rows = telemetry.withColumn("_part", part).checkpoint()
+    for batch_id, wanted in enumerate([0, 1, 2, 2, 3]):
+        batch_id = min(batch_id, 2) if wanted == 2 else batch_id
+        CS.fold_batch(rows.where(F.col("_part") == wanted), batch_id, tables, gates, lookup,
+                      False, late_days=1)
+        if wanted == 2:
+            state = CS.VesselState(spark, tables, 9)
+            assert state.before is not None and state.before.day == 21
+            got = state.reports_for(state.before).collect()
+            older = [r for r in got if r.observed_at is None or r.observed_at.day < 21]
+            keys = rows.where((F.col("_part") < 2) & (day < 21)).select("gate", "mmsi").distinct()
+            assert len(older) == len({(r.gate, r.mmsi) for r in older}) == keys.count()
+    got = ds.read_event_dataset(spark, tables.events).select(*schemas.EVENT_COLUMNS).collect()
+    want = X.gate_crossings(telemetry, gates, classes, factors).select(*schemas.EVENT_COLUMNS)
+    assert normalized(got) == normalized(want.collect())
