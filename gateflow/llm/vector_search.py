@@ -21,7 +21,7 @@ from gateflow.llm.working import stored
 #: Vectors in a shard and queries searched for together; both bound a task's memory.
 SHARD_VECTORS = 4096
 BLOCK_QUERIES = 4096
-#: Vectors in a leaf, which are compared one by one.
+#: Vectors in a leaf, and those compared with a block of queries at once.
 LEAF_VECTORS = 64
 
 
@@ -72,7 +72,9 @@ class Search:
         if not len(active):
             return
         if isinstance(node, Leaf):
-            self.compare(node.rows, active)
+            # equal vectors share a leaf, however many they are
+            for begin in range(0, len(node.rows), LEAF_VECTORS):
+                self.compare(node.rows[begin:begin + LEAF_VECTORS], active)
             return
         away = distances(self.queries[active], node.point[None])[:, 0]
         inside = away <= node.radius

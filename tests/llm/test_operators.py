@@ -267,3 +267,21 @@ def test_nearest_vectors(spark, slack, least):
         away[query] = np.inf
         hits += len(set(ids) & set(np.lexsort((np.arange(600), away))[:10].tolist()))
     assert hits >= least * 10 * len(found)
+
+
+def test_thousands_of_equal_vectors_are_compared_in_slices(monkeypatch):
+    compared = []
+    measure = vector_search.distances
+
+    def distances(queries, vectors):
+        compared.append((len(queries), len(vectors)))
+        return measure(queries, vectors)
+
+    monkeypatch.setattr(vector_search, "distances", distances)
+    vectors, ids = np.ones((3000, 4)), np.arange(3000)
+    tree = vector_search.build_tree(vectors, ids, np.random.default_rng(0))
+    search = vector_search.Search(vectors[:500], ids[:500], vectors, ids, 3, 1.0)
+    search.visit(tree, np.arange(500))
+    assert max(b for a, b in compared if a > 1) <= vector_search.LEAF_VECTORS
+    assert search.found[0].tolist() == [1, 2, 3] and search.found[9].tolist() == [0, 1, 2]
+    assert not search.distance.any()
