@@ -180,6 +180,7 @@ def gate_crossings_on_day(
     report before the day, however long ago. That report comes from a grouped
     aggregate combined map-side, so only the day's rows (and one row per history) are
     shuffled and sorted, not the whole history. The day bounds are pushed to the scan.
+    These rows are checkpointed, as the ordered scan reads its input several times.
     """
     start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
@@ -194,7 +195,7 @@ def gate_crossings_on_day(
                       F.struct(*[F.col(c) for c in order])).alias("_last"))
         .select("_last.*")
     )
-    rows = on_day.select(*cols).unionByName(last)
+    rows = on_day.select(*cols).unionByName(last).checkpoint()
     seq = with_previous_distance(bound_observations(rows, gates, keep), order=order)
     lookup = E.energy_lookup(class_commodities, commodity_factors)
     return events_from_history(seq, lookup).where(F.col("event_date") == F.lit(day))

@@ -12,8 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateflow.functions.geometry import round_half_away
-
 DEFAULT_QUERY_DATE = dt.date(2026, 3, 15)
 
 
@@ -41,8 +39,15 @@ def flux_measures() -> list[Column]:
 
 
 def laden_energy_measure() -> Column:
-    """Laden energy summed, then rounded half away from zero once."""
-    return round_half_away(F.sum(F.when(_laden(), F.col("energy_gj")))).cast("long")
+    """Laden energy summed, then rounded half away from zero once.
+
+    Sums are decimal, so a total that ends in .5 rounds the same way in any order of rows.
+    """
+    return rounded_energy(F.when(_laden(), F.col("energy_gj")))
+
+
+def rounded_energy(energy: Column) -> Column:
+    return F.round(F.sum(energy.cast("decimal(28,6)"))).cast("long")
 
 
 def daily_flux(events: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ _FLUX_MEASURES = """
     CAST(sum(capacity_dwt) AS BIGINT) AS observed_capacity_dwt,
     CAST(count(*) FILTER (WHERE laden) AS BIGINT) AS laden_crossings,
     CAST(sum(capacity_dwt) FILTER (WHERE laden) AS BIGINT) AS laden_capacity_dwt,
-    CAST(round(sum(energy_gj) FILTER (WHERE laden)) AS BIGINT) AS observed_energy_gj
+    CAST(round(sum(energy_gj::DECIMAL(28,6)) FILTER (WHERE laden)) AS BIGINT) AS observed_energy_gj
 """
 
 GATE_REGISTRY_SQL = """
@@ -152,7 +152,7 @@ GROUP BY gate, event_date ORDER BY gate
 
 LADEN_ENERGY_BY_GATE_SQL = _CROSSINGS_CTE + f"""
 SELECT gate,
-       CAST(round(sum(energy_gj) FILTER (WHERE laden)) AS BIGINT) AS energy_gj,
+       CAST(round(sum(energy_gj::DECIMAL(28,6)) FILTER (WHERE laden)) AS BIGINT) AS energy_gj,
        CAST(count(*) FILTER (WHERE laden) AS BIGINT) AS laden_crossings
 FROM ev WHERE event_date = DATE '{QUERY_DATE}'
 GROUP BY gate
@@ -170,7 +170,7 @@ SELECT CASE grouping(event_date, gate) WHEN 0 THEN 'gate_day' WHEN 1 THEN 'day'
        CAST(count(*) AS BIGINT) AS observed_crossings,
        CAST(count(*) FILTER (WHERE laden) AS BIGINT) AS laden_crossings,
        CAST(sum(capacity_dwt) FILTER (WHERE laden) AS BIGINT) AS laden_capacity_dwt,
-       CAST(round(sum(energy_gj) FILTER (WHERE laden)) AS BIGINT) AS observed_energy_gj
+       CAST(round(sum(energy_gj::DECIMAL(28,6)) FILTER (WHERE laden)) AS BIGINT) AS observed_energy_gj
 FROM ev GROUP BY ROLLUP (event_date, gate)
 """
 
@@ -195,7 +195,7 @@ SELECT name, lat, lon, laden_direction, outbound_bearing_deg FROM meta
 _OVERLAY = f"""
 , le AS (
     SELECT gate,
-           CAST(round(sum(energy_gj) FILTER (WHERE laden)) AS BIGINT) AS energy_gj,
+           CAST(round(sum(energy_gj::DECIMAL(28,6)) FILTER (WHERE laden)) AS BIGINT) AS energy_gj,
            CAST(count(*) FILTER (WHERE laden) AS BIGINT) AS laden_crossings
     FROM ev WHERE event_date = DATE '{QUERY_DATE}' GROUP BY gate
 ), ov AS (

@@ -18,6 +18,10 @@ from gateflow import schemas
 PARTITION_COLUMNS = ("gate", "event_date")
 # Upper bound of rows per written file; large gate-days are split across files.
 MAX_RECORDS_PER_FILE = 2_000_000
+# The file listing's own columns, and the partition columns with their types: a gate named
+# 007 stays text.
+_FILES = ("path string, modificationTime timestamp, length long, content binary, "
+          "gate string, event_date date")
 
 
 def write_event_dataset(events: DataFrame, root: str) -> None:
@@ -54,10 +58,8 @@ def partition_footprint(spark: SparkSession, root: str,
     length, file contents are never read, and a date filter prunes to that day's
     folders. The per-file rows are aggregated on the cluster.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-             .load(root).select("path", "length", "gate", "event_date"))
-    files = files.withColumn("event_date", F.col("event_date").cast("date")) \
-        .withColumn("gate", F.col("gate").cast("string"))
+    files = (spark.read.format("binaryFile").schema(_FILES)
+             .option("pathGlobFilter", "*.parquet").load(root))
     if query_date is not None:
         files = files.where(F.col("event_date") == F.lit(query_date))
     return files.groupBy("gate", "event_date").agg(
