@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gateflow.operators.flux import rounded_energy
 from gateflow.operators.sequences import scan_sequences
 
 ATTRIBUTES = ["name", "ship_type", "length_m", "beam_m", "draught_m", "destination"]
@@ -150,7 +151,7 @@ def port_energy_flows(events: DataFrame, reports: DataFrame) -> DataFrame:
     port = F.nullif(F.upper(F.trim("_report.destination")), F.lit(""))
     return matched.groupBy("gate", port.alias("destination")).agg(
         F.count("*").alias("laden_crossings"), F.count_distinct("mmsi").alias("vessels"),
-        F.round(F.sum("energy_gj")).cast("long").alias("energy_gj"))
+        rounded_energy(F.col("energy_gj")).alias("energy_gj"))
 
 
 def positions_with_vessel(positions: DataFrame, reports: DataFrame) -> DataFrame:

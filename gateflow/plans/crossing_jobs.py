@@ -8,7 +8,6 @@ folder under the session's checkpoint root and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,7 +194,3 @@ def derive_and_report_day(spark: SparkSession, data_dir: str,
         "gate", "event_date", *schemas.FLUX_MEASURES,
         F.col("partition_bytes").cast("long").alias("partition_bytes"),
     ).orderBy("gate")
-
-
-def report_as_dict(report_row) -> dict:
-    return json.loads(report_row["report"])
