@@ -62,23 +62,25 @@ def match(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataF
     return left.join(other, same, how).drop(*(f"_right_{key}" for key in keys))
 
 
-def recompute_from(history: DataFrame, new: DataFrame, gates: DataFrame,
+def recompute_from(earlier: DataFrame, new: DataFrame, gates: DataFrame,
                    lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Events of the affected histories from each key's earliest new row onwards.
 
-    ``history`` must include ``new``. Returns ``(fresh_events, starts)``, where
+    ``earlier`` is the history without ``new``. Returns ``(fresh_events, starts)``, where
     ``starts`` has one row per affected ``(gate, mmsi)`` with ``_from`` (the earliest
     new ``observed_at``) and ``_all`` (true when a new row has no time, so the whole
-    history is recomputed).
+    history is recomputed). No new row lies before its key's start, so only earlier rows
+    are compared with the starts. The events are stored, as callers read them several times.
     """
     bound_new = X.bound_observations(new.select(*schemas.TELEMETRY_COLUMNS), gates)
     starts = bound_new.groupBy(*KEYS).agg(
         F.min("observed_at").alias("_from"),
         F.max(F.col("observed_at").isNull().cast("int")).cast("boolean").alias("_all"),
     ).checkpoint(eager=True)
-    rows = match(history.select(*schemas.TELEMETRY_COLUMNS), starts, KEYS, "inner")
+    rows = match(earlier.select(*schemas.TELEMETRY_COLUMNS), starts, KEYS, "inner")
     after = F.col("_all") | F.coalesce(F.col("observed_at") >= F.col("_from"), F.lit(False))
-    tail = rows.where(after)
+    tail = new.select(*schemas.TELEMETRY_COLUMNS).unionByName(
+        rows.where(after).select(*schemas.TELEMETRY_COLUMNS))
     order_key = F.struct(*[F.col(c) for c in ORDER])
     before = rows.where(~after).groupBy(*KEYS).agg(
         F.max_by(F.struct(*[F.col(c) for c in schemas.TELEMETRY_COLUMNS if c not in KEYS]),
@@ -88,7 +90,7 @@ def recompute_from(history: DataFrame, new: DataFrame, gates: DataFrame,
         before.select(*schemas.TELEMETRY_COLUMNS, F.lit(False).alias("_emit")))
     seq = X.with_previous_distance(X.bound_observations(window_rows, gates, ("_emit",)))
     fresh = X.events_from_history(seq.where(F.col("_emit")), lookup)
-    return fresh, starts
+    return fresh.checkpoint(eager=True), starts
 
 
 def clear_partition(spark: SparkSession, path: str, schema: StructType) -> None:
@@ -160,7 +162,7 @@ def apply_new_telemetry(spark: SparkSession, root: str, history_path: str, new_r
     new = new.join(keyed, ["source_file", "source_line"], "left_anti").checkpoint(eager=True)
     if new.isEmpty():
         return {"rewritten": 0, "removed": 0}
-    fresh, starts = recompute_from(history.unionByName(new), new, gates, lookup)
+    fresh, starts = recompute_from(history, new, gates, lookup)
     changes = apply_changes(spark, root, *propose_changes(spark, root, fresh, starts))
     # The history grows only after the events are in place, so a failed update can
     # simply be run again.

@@ -142,7 +142,12 @@ def fold_batch(batch: DataFrame, batch_id: int, tables: CrossingTables, gates: D
                lookup: DataFrame, with_flux: bool, late_days: int = LATE_DAYS) -> None:
     """Fold one micro-batch of telemetry-shaped reports into the stored tables."""
     spark = batch.sparkSession
-    rows = batch.select(*schemas.TELEMETRY_COLUMNS).checkpoint(eager=True)
+    # The history comes first and the batch is read back from there, so that its rows are
+    # stored only once. State of earlier batches leaves out what this batch has stored.
+    _write_batch(batch.select(*schemas.TELEMETRY_COLUMNS, utc_date("observed_at").alias("_day")),
+                 batch_id, tables.history, ["_day"])
+    rows = (spark.read.schema(HISTORY_SCHEMA).parquet(tables.history)
+            .where(F.col("_batch") == batch_id).select(*schemas.TELEMETRY_COLUMNS))
     n, timed, earliest = rows.agg(F.count("*"), F.count("observed_at"),
                                   utc_date(F.min("observed_at"))).first()
     if not n:
@@ -150,8 +155,7 @@ def fold_batch(batch: DataFrame, batch_id: int, tables: CrossingTables, gates: D
     # a report without a time comes before all others, so it may change any crossing
     first_day = earliest if timed == n else None
     state = VesselState(spark, tables, batch_id)
-    fresh, starts = incremental.recompute_from(
-        state.reports_for(first_day).unionByName(rows), rows, gates, lookup)
+    fresh, starts = incremental.recompute_from(state.reports_for(first_day), rows, gates, lookup)
     proposed, changed = incremental.propose_changes(spark, tables.events, fresh, starts, first_day)
     dates = f"{tables.changed_dates}/{batch_id}"
     if with_flux:
@@ -167,8 +171,6 @@ def fold_batch(batch: DataFrame, batch_id: int, tables: CrossingTables, gates: D
         settled = state.before
     if settled and (settled != state.before or first_day is None or first_day < settled):
         _write_batch(state.last_before(rows, settled), batch_id, tables.last_reports, [])
-    _write_batch(rows.withColumn("_day", utc_date("observed_at")), batch_id, tables.history,
-                 ["_day"])
 
 
 def start_crossing_stream(reports: DataFrame, tables: CrossingTables, gates: DataFrame,

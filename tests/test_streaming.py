@@ -190,3 +190,20 @@ def test_batches_read_last_reports_instead_of_old_history(spark, odd_dir, scratc
     got = ds.read_event_dataset(spark, tables.events).select(*schemas.EVENT_COLUMNS).collect()
     want = X.gate_crossings(telemetry, gates, classes, factors).select(*schemas.EVENT_COLUMNS)
     assert normalized(got) == normalized(want.collect())
+
+
+def test_events_of_a_batch_are_derived_once(spark, odd_dir):
+    """Callers read the recomputed events several times, so no ordered scan is left in them."""
+    from gateflow.operators import crossings as X
+    from gateflow.operators import energy as E
+    from gateflow.sources import incremental
+    from gateflow.sources import tables as T
+
+    telemetry, gates = T.telemetry(spark, odd_dir), T.gates(spark, odd_dir)
+    classes, factors = T.class_commodities(spark, odd_dir), T.commodity_factors(spark, odd_dir)
+    fresh, _ = incremental.recompute_from(telemetry.limit(0), telemetry, gates,
+                                          E.energy_lookup(classes, factors))
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange" not in plan
+    want = X.gate_crossings(telemetry, gates, classes, factors)
+    assert normalized(fresh.collect()) == normalized(want.collect())
