@@ -79,15 +79,18 @@ def recompute_from(earlier: DataFrame, new: DataFrame, gates: DataFrame,
     ).checkpoint(eager=True)
     rows = match(earlier.select(*schemas.TELEMETRY_COLUMNS), starts, KEYS, "inner")
     after = F.col("_all") | F.coalesce(F.col("observed_at") >= F.col("_from"), F.lit(False))
-    tail = new.select(*schemas.TELEMETRY_COLUMNS).unionByName(
-        rows.where(after).select(*schemas.TELEMETRY_COLUMNS))
     order_key = F.struct(*[F.col(c) for c in ORDER])
     before = rows.where(~after).groupBy(*KEYS).agg(
         F.max_by(F.struct(*[F.col(c) for c in schemas.TELEMETRY_COLUMNS if c not in KEYS]),
                  order_key).alias("_r")
     ).select(*KEYS, "_r.*")
-    window_rows = tail.select(*schemas.TELEMETRY_COLUMNS, F.lit(True).alias("_emit")).unionByName(
-        before.select(*schemas.TELEMETRY_COLUMNS, F.lit(False).alias("_emit")))
+    # Both parts read all columns, so Spark shuffles the history once for them. They are
+    # stored, as the ordered scan reads its input several times.
+    known = rows.where(after).select(*schemas.TELEMETRY_COLUMNS, F.lit(True).alias("_emit")) \
+        .unionByName(before.select(*schemas.TELEMETRY_COLUMNS, F.lit(False).alias("_emit"))) \
+        .checkpoint(eager=True)
+    window_rows = new.select(*schemas.TELEMETRY_COLUMNS, F.lit(True).alias("_emit")) \
+        .unionByName(known)
     seq = X.with_previous_distance(X.bound_observations(window_rows, gates, ("_emit",)))
     fresh = X.events_from_history(seq.where(F.col("_emit")), lookup)
     return fresh.checkpoint(eager=True), starts

@@ -175,3 +175,26 @@ def test_compaction_tells_empty_gate_names_from_missing_ones(spark, scratch):
     builders.telemetry(spark, rows).write.parquet(f"{scratch}/telemetry.parquet")
     found = telemetry_compaction(spark, scratch).collect()
     assert {(row.mmsi, row.gate) for row in found} == {(0, ""), (1, None), (2, "a/b=c"), (3, "007")}
+
+
+def test_earlier_rows_are_read_twice_at_most(spark):
+    """Once for the rows after a vessel's first new one, once for the last row before it."""
+    gates = builders.gates(spark, [("g", 0.0, 0.0, 0.0, 1.0, "inbound")])
+    lookup = E.energy_lookup(builders.class_commodities(spark), builders.commodity_factors(spark))
+
+    def report(minute, lat):
+        return (builders.ts(f"2026-03-01 00:{minute:02d}"), 1, lat, 0.5, None, "crude_tanker", 10, "g")
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(mmsi):
+        read.add(1)
+        return mmsi
+
+    earlier = builders.telemetry(spark, [report(m, 0.1 if m % 2 else -0.1) for m in range(20)])
+    new = builders.telemetry(spark, [report(10, 0.2)])
+    fresh, _ = incremental.recompute_from(earlier.withColumn("mmsi", counted("mmsi")), new, gates,
+                                          lookup)
+    assert sorted(r.timestamp.minute for r in fresh.collect()) == [10, 10, *range(12, 20)]
+    assert read.value <= 2 * 20
