@@ -11,14 +11,18 @@ and the window count rises by what no other window has room for.
 from __future__ import annotations
 
 import heapq
+import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+from functools import cache
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,20 +32,39 @@ from gateflow.llm.working import Recent, remembered
 
 #: Encoded words that a Python worker adds before it forgets unused ones.
 REMEMBERED_WORDS = 1 << 19
-#: Texts whose unseen words are encoded together.
-TOGETHER = 50
+#: Characters of text that are cut into words together.
+TOGETHER = 1 << 22
+#: Unseen words that are encoded in one go; bounds what the tokenizer holds of them.
+ENCODED_TOGETHER = 10_000
 #: Windows balanced against each other; bounds the tokens a worker holds.
 GROUP_WINDOWS = 256
 
-#: White space to Python's ``split``, but ordinary characters to the tokenizers library.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
 #: Anything but Latin, Cyrillic, dashes, quotes and Han. Those characters have no marks to
 #: combine with, and their lower case doesn't depend on their neighbours.
 _ODD_CHARACTER = re.compile(
     "[^\x00-\u012f\u0131-\u02ff\u0400-\u0481\u048a-\u052f\u2010-\u2027\u4e00-\u9fa5]")
-#: Runs of letters and digits, runs of other characters, and whole ends of words from the
-#: run before an apostrophe on, which may begin a contraction.
-_parts = re.compile(r"[^\W_]++(?!')|(?:[^\w\s']|_)++(?!')|\S+").findall
+
+_SPACE, _LETTER, _OTHER, _APOSTROPHE = range(4)
+
+
+def _kind(character: str) -> int:
+    if character.isspace() and character not in "\x1c\x1d\x1e\x1f":
+        return _SPACE  # those four are ordinary characters to the tokenizers library
+    if character.isalnum():
+        return _LETTER
+    return _APOSTROPHE if character == "'" else _OTHER
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """The kind of each UTF-16 unit."""
+    return np.array([_kind(chr(unit)) for unit in range(1 << 16)], np.uint8)
+
+
+#: By the kinds of two neighbours: whether the second begins a word. Letters after an
+#: apostrophe don't, as both may be a contraction.
+_BEGINS = np.zeros((4, 4), bool)
+_BEGINS[_SPACE, 1:] = _BEGINS[_LETTER, _OTHER:] = _BEGINS[_OTHER, _LETTER] = True
 
 
 class WordEncoder:
@@ -49,7 +72,8 @@ class WordEncoder:
 
     It must merge neither across white space nor between letters or digits and other
     characters, but for contractions. Then words are encoded once without the
-    punctuation around them and joined from memory.
+    punctuation around them and joined from memory. Many texts are cut, and their words
+    looked up, as one column: only distinct words become Python objects.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -58,38 +82,89 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.special = [token.content for token in
                         self.tokenizer.get_added_tokens_decoder().values()]
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix:
+            self.ends_word[[k for token, k in vocabulary.items() if token.endswith(suffix)]] = True
+        # Spark runs a task on every core already
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.recent = Recent(REMEMBERED_WORDS)
 
-    def words(self, text: str) -> list[str]:
-        """The parts of a text that are encoded on their own."""
-        if _ODD_CHARACTER.search(text) or any(special in text for special in self.special):
-            return text.split()
-        return _parts(text.lower())
-
-    def learn(self, words: list[str]) -> None:
-        """Encode unseen words in one go and remember the ids of each."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        ends = np.cumsum(lengths + 1)
-        begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.ids))
-        cuts = (4 * np.searchsorted(begins, ends)).tolist()
-        self.recent.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
+    def is_odd(self, text: str) -> bool:
+        """Whether a text may only be cut at white space, and keeps its case."""
+        return (not text.isascii() and _ODD_CHARACTER.search(text) is not None
+                or any(special in text for special in self.special))
+
+    def words(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts in UTF-16, and where each text's words begin and end."""
+        odd = [self.is_odd(text) for text in texts]
+        coded = [(text if keep else text.lower()).encode("utf-16-le")
+                 for text, keep in zip(texts, odd)]
+        ends = np.cumsum([len(text) // 2 + 1 for text in coded])
+        units = np.frombuffer(b"\n\0".join([*coded, b""]), "<u2")
+        kinds = _kinds()[units]
+        for k in np.flatnonzero(odd):
+            text = kinds[ends[k] - len(coded[k]) // 2 - 1:ends[k]]
+            np.minimum(text, _LETTER, out=text)
+        pairs = kinds.copy()
+        pairs[1:] += kinds[:-1] * 4
+        begins = _BEGINS.ravel()[pairs]
+        inside = kinds != _SPACE
+        units = units[inside]
+        offsets = 2 * np.append(np.flatnonzero(begins[inside]), len(units))
+        words = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(units)])
+        return words.dictionary_encode(), np.searchsorted(np.flatnonzero(begins), [0, *ends])
+
+    def learn(self, words: Iterable[bytes]) -> None:
+        """Encode unseen words and remember the ids of each.
+
+        Words of letters alone are encoded in one go, and found again by the tokens that
+        only stand at the end of a word. Others may be several words to the tokenizer.
+        """
+        texts = {word: word.decode("utf-16-le") for word in words}
+        letters = [word for word, text in texts.items() if text.lower().isalpha()]
+        joined = " ".join(map(texts.__getitem__, letters))
+        found = self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0]
+        ids = np.array(found.ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(letters):
+            cuts = (4 * ends).tolist()
+            self.recent.known.update(
+                zip(letters, map(ids.tobytes().__getitem__, map(slice, [0, *cuts], cuts))))
+            for word in letters:
+                del texts[word]
+        for word, text in texts.items():
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.recent.known[word] = np.array(ids, "<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The token ids of texts that are cut into words together."""
+        self.recent.forget()
+        words, cuts = self.words(texts)
+        distinct = words.dictionary.to_pylist()
+        known = self.recent.known
+        found = list(map(known.get, distinct))
+        if absent := {word for word, ids in zip(distinct, found) if ids is None}:
+            for unseen in batched(self.recent.unknown(absent), ENCODED_TOGETHER):
+                self.learn(unseen)
+            found = [known[word] if ids is None else ids for word, ids in zip(distinct, found)]
+        ids = pa.array(found, pa.large_binary())
+        by_text = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), ids.take(words.indices))
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def batch(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers; null has none."""
-        for block in batched(texts, TOGETHER):
-            self.recent.forget()
-            cut = [None if text and _ODD_SPACE.search(text) else self.words(text or "")
-                   for text in block]
-            if unseen := self.recent.unknown(set(chain.from_iterable(filter(None, cut)))):
-                self.learn(unseen)
-            for text, words in zip(block, cut):
-                if words is None:
-                    ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                    yield np.array(ids, "<u4").tobytes()
-                else:
-                    yield b"".join(map(self.recent.known.__getitem__, words))
+        block, size = [], 0
+        for text in texts:
+            block.append(text or "")
+            size += len(block[-1])
+            if size >= TOGETHER:
+                yield from self.encode(block)
+                block, size = [], 0
+        if block:
+            yield from self.encode(block)
 
 
 def balance(sizes: list[int], windows: int) -> list[list[int]]:

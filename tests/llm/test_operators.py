@@ -92,6 +92,19 @@ def test_words_encoded_apart_match_the_whole_text(vocabularies):
         assert np.frombuffer(next(encoder([text])), "<u4").tolist() == expected, text
 
 
+def test_unseen_words_of_many_texts_are_encoded_together(vocabularies):
+    path = f"{vocabularies}/word_bpe_49k.json"
+    encoder = packing.WordEncoder(open(path, encoding="utf-8").read())
+    tokenizer = Tokenizer.from_file(path)
+    learn, learned = encoder.learn, []
+    encoder.learn = lambda words: (learned.append(len(words)), learn(words))
+    texts = [f"{words(k, 20)}, İ's 1{k}! Ωmega isn't" for k in range(400)]
+    for text, ids in zip(texts, encoder.batch(texts), strict=True):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == expected
+    assert len(learned) == 1
+
+
 def test_balance_gives_near_equal_windows():
     sizes = [random.Random(k).randint(1, 900) for k in range(400)]
     held = packing.balance(sizes, 20)
