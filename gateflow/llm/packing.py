@@ -20,7 +20,6 @@ from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -31,8 +30,12 @@ from tokenizers import Tokenizer
 from gateflow.llm.working import Recent, remembered
 
 #: Encoded words that a Python worker adds before it forgets unused ones.
-REMEMBERED_WORDS = 1 << 19
-#: Characters of text that are cut into words together.
+REMEMBERED_WORDS = 1 << 18
+#: Texts that are Python objects at a time, of the thousands in one batch.
+READ_TOGETHER = 256
+#: Characters of text that are cut into words in one go; bounds the arrays this takes.
+CUT_TOGETHER = 1 << 18
+#: Characters of text whose distinct words are looked up together.
 TOGETHER = 1 << 22
 #: Unseen words that are encoded in one go; bounds what the tokenizer holds of them.
 ENCODED_TOGETHER = 10_000
@@ -67,6 +70,25 @@ _BEGINS = np.zeros((4, 4), bool)
 _BEGINS[_SPACE, 1:] = _BEGINS[_LETTER, _OTHER:] = _BEGINS[_OTHER, _LETTER] = True
 
 
+def strings(column: pa.Array) -> Iterator[str | None]:
+    """The texts of a column, a few of them in memory at a time."""
+    for at in range(0, len(column), READ_TOGETHER):
+        yield from column.slice(at, READ_TOGETHER).to_pylist()
+
+
+def blocks(texts: Iterable[str | None], characters: int) -> Iterator[list[str]]:
+    """The texts in order, null as empty, in lists of bounded total length."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text or "")
+        size += len(block[-1])
+        if size >= characters:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and case.
 
@@ -96,7 +118,7 @@ class WordEncoder:
         return (not text.isascii() and _ODD_CHARACTER.search(text) is not None
                 or any(special in text for special in self.special))
 
-    def words(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    def words(self, texts: list[str]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
         """The words of all texts in UTF-16, and where each text's words begin and end."""
         odd = [self.is_odd(text) for text in texts]
         coded = [(text if keep else text.lower()).encode("utf-16-le")
@@ -115,7 +137,7 @@ class WordEncoder:
         offsets = 2 * np.append(np.flatnonzero(begins[inside]), len(units))
         words = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(units)])
-        return words.dictionary_encode(), np.searchsorted(np.flatnonzero(begins), [0, *ends])
+        return words, np.searchsorted(np.flatnonzero(begins), [0, *ends])
 
     def learn(self, words: Iterable[bytes]) -> None:
         """Encode unseen words and remember the ids of each.
@@ -139,10 +161,10 @@ class WordEncoder:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             self.recent.known[word] = np.array(ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The token ids of texts that are cut into words together."""
+    def encode(self, cut: list[tuple[pa.LargeBinaryArray, np.ndarray]]) -> Iterator[bytes]:
+        """The token ids of texts that are cut into words already."""
         self.recent.forget()
-        words, cuts = self.words(texts)
+        words = pa.concat_arrays([words for words, _ in cut]).dictionary_encode()
         distinct = words.dictionary.to_pylist()
         known = self.recent.known
         found = list(map(known.get, distinct))
@@ -150,21 +172,25 @@ class WordEncoder:
             for unseen in batched(self.recent.unknown(absent), ENCODED_TOGETHER):
                 self.learn(unseen)
             found = [known[word] if ids is None else ids for word, ids in zip(distinct, found)]
-        ids = pa.array(found, pa.large_binary())
-        by_text = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), ids.take(words.indices))
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+        ids, places = pa.array(found, pa.large_binary()), words.indices
+        for _, ends in cut:
+            by_text = pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), ids.take(places[:ends[-1]]))
+            places = places[ends[-1]:]
+            yield from pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def batch(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers; null has none."""
-        block, size = [], 0
-        for text in texts:
-            block.append(text or "")
-            size += len(block[-1])
-            if size >= TOGETHER:
-                yield from self.encode(block)
-                block, size = [], 0
-        if block:
-            yield from self.encode(block)
+        cut, total = [], 0
+        for block in blocks(texts, CUT_TOGETHER):
+            cut.append(self.words(block))
+            total += sum(map(len, block))
+            if total >= TOGETHER:
+                yield from self.encode(cut)
+                cut, total = [], 0
+                pa.default_memory_pool().release_unused()  # else it keeps its largest size
+        if cut:
+            yield from self.encode(cut)
 
 
 def balance(sizes: list[int], windows: int) -> list[list[int]]:
@@ -269,14 +295,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096,
     end = np.array([end_id], "<u4").tobytes()
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = remembered(WordEncoder, tokenizer_json)
         sequence = TaskContext.get().partitionId() << 40
         ids: dict[int, tuple[object, bytes]] = {}
         rest: list[Piece] = []
         waiting = read = 0
+        id_type = pa.null()
 
-        def rows(windows: Iterable[list[Piece]]) -> pd.DataFrame:
+        def rows(windows: Iterable[list[Piece]]) -> pa.RecordBatch:
             nonlocal sequence
             out = []
             for pieces in windows:
@@ -287,11 +314,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096,
                                 len(tokens) // 4, sequence, offset))
                     offset += length
                 sequence += 1
-            return pd.DataFrame(out, columns=["id", "start", "length", "ids", "doc_tokens",
-                                              "sequence_id", "offset"]).astype({"id": object})
+            long = pa.int64()
+            types = {"id": id_type, "start": long, "length": long, "ids": pa.binary(),
+                     "doc_tokens": long, "sequence_id": long, "offset": long}
+            return pa.record_batch(list(map(pa.array, zip(*out), types.values())), list(types))
 
         for batch in batches:
-            for name, tokens in zip(batch["id"], encoder.batch(batch["text"])):
+            id_type = batch["id"].type
+            for name, tokens in zip(batch["id"].to_pylist(), encoder.batch(strings(batch["text"]))):
                 tokens += end
                 ids[read] = name, tokens
                 size = len(tokens) // 4
@@ -310,9 +340,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 4096,
                     waiting = sum(p.length for p in rest)
                     ids = {p.doc: ids[p.doc] for p in rest}
         full, rest = fill_windows(rest, window)
-        yield rows([*full, *last_windows(rest)])
+        if last := [*full, *last_windows(rest)]:
+            yield rows(last)
 
-    packed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
+    packed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         pack, f"id {kind}, start long, length long, ids binary, doc_tokens long, "
               "sequence_id long, offset long")
     return packed.withColumnRenamed("id", id_col)

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -105,6 +106,18 @@ def test_unseen_words_of_many_texts_are_encoded_together(vocabularies):
     assert len(learned) == 1
 
 
+def test_encoding_many_texts_takes_little_memory(vocabularies):
+    path = f"{vocabularies}/word_bpe_49k.json"
+    encoder = packing.WordEncoder(open(path, encoding="utf-8").read())
+    text = words(1, 600)
+    next(encoder.batch([text]))
+    tracemalloc.start()
+    assert len(set(encoder.batch(text for _ in range(1500)))) == 1
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 24e6, most
+
+
 def test_balance_gives_near_equal_windows():
     sizes = [random.Random(k).randint(1, 900) for k in range(400)]
     held = packing.balance(sizes, 20)
